@@ -37,6 +37,16 @@ def clean_double(c: str | Column) -> Column:
     return F.nanvl(col_of(c).cast(T.DoubleType()), F.lit(None).cast(T.DoubleType()))
 
 
+def count_where(cond: Column) -> Column:
+    """Rows where ``cond`` holds.
+
+    Written as count(CASE WHEN ...) rather than count_if, whose rewrite adds
+    uniquely named helper aliases and so keeps otherwise identical
+    aggregations from sharing one shuffle.
+    """
+    return F.count(F.when(cond, F.lit(1)))
+
+
 def epoch_seconds(ts: str | Column) -> Column:
     """Seconds from 1970-01-01 00:00:00 to a zone-less timestamp, as a double."""
     micros = F.timestamp_diff("MICROSECOND", ntz_literal(EPOCH), col_of(ts))

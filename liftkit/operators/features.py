@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 from liftkit.functions.expressions import (
     DEFAULT_CUTOFF,
     clean_double,
+    count_where,
     epoch_seconds,
     finish_stat,
     in_window,
@@ -202,7 +203,7 @@ def transaction_groups(purchases: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> Da
     recent = in_window(TIME, cutoff)
     aggs: list[Column] = [
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(recent).alias("recent_lines"),
+        count_where(recent).alias("recent_lines"),
     ]
     for fam in FAMILIES:
         if fam.grain != "transaction" or fam.kind == "distinct":
@@ -222,7 +223,7 @@ def transaction_groups(purchases: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> Da
 def basket_groups(purchases: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Distinct non-null products per transaction, over all lines and recent lines."""
     recent = in_window(TIME, cutoff)
-    per_product = purchases.groupBy(CLIENT, TXN, PRODUCT).agg(F.count_if(recent).alias("recent_lines"))
+    per_product = purchases.groupBy(CLIENT, TXN, PRODUCT).agg(count_where(recent).alias("recent_lines"))
     has_recent = F.col("recent_lines") > 0
     return per_product.groupBy(CLIENT, TXN).agg(
         F.count(PRODUCT).alias("products"),
@@ -236,31 +237,31 @@ def shelf_groups(purchases: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFram
     recent = in_window(TIME, cutoff)
     return purchases.groupBy(CLIENT, PRODUCT, STORE).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(recent).alias("recent_lines"),
+        count_where(recent).alias("recent_lines"),
     )
 
 
 def store_groups(shelf: DataFrame) -> DataFrame:
-    """Distinct non-null products per (client, store), stores that are NULL excluded."""
+    """Distinct non-null products per (client, store).
+
+    The NULL store forms a group here too; consumers skip it inside their
+    aggregates.  Filtering it out first would be pushed below the shelf
+    aggregation and keep the shelf grain from being shared with
+    ``product_groups``.
+    """
     has_recent = F.col("recent_lines") > 0
-    return (
-        shelf.where(F.col(STORE).isNotNull())
-        .groupBy(CLIENT, STORE)
-        .agg(
-            F.count(PRODUCT).alias("products"),
-            F.count(F.when(has_recent, F.col(PRODUCT))).alias("recent_products"),
-            (F.sum("recent_lines") > 0).alias("in_recent"),
-            F.sum("lines").alias("lines"),
-        )
+    return shelf.groupBy(CLIENT, STORE).agg(
+        F.count(PRODUCT).alias("products"),
+        F.count(F.when(has_recent, F.col(PRODUCT))).alias("recent_products"),
+        (F.sum("recent_lines") > 0).alias("in_recent"),
+        F.sum("lines").alias("lines"),
     )
 
 
 def product_groups(shelf: DataFrame) -> DataFrame:
-    """Lines per (client, product), NULL products excluded."""
-    return (
-        shelf.where(F.col(PRODUCT).isNotNull())
-        .groupBy(CLIENT, PRODUCT)
-        .agg(F.sum("lines").alias("lines"), F.sum("recent_lines").alias("recent_lines"))
+    """Lines per (client, product); the NULL product group is kept and skipped by consumers."""
+    return shelf.groupBy(CLIENT, PRODUCT).agg(
+        F.sum("lines").alias("lines"), F.sum("recent_lines").alias("recent_lines")
     )
 
 
@@ -288,8 +289,8 @@ def _transaction_summary(txn: DataFrame, families: list[Family], windows: tuple[
     aggs = [
         F.sum("lines").alias("count_all_purschases"),
         F.sum("recent_lines").alias("last_count_all_purschases"),
-        F.count_if(valid).alias("_groups"),
-        F.count_if(recent).alias("last__groups"),
+        count_where(valid).alias("_groups"),
+        count_where(recent).alias("last__groups"),
     ]
     for fam in families:
         for prefix in windows:
@@ -301,7 +302,7 @@ def _transaction_summary(txn: DataFrame, families: list[Family], windows: tuple[
 def _basket_summary(baskets: DataFrame, windows: tuple[str, ...]) -> DataFrame:
     valid = F.col(TXN).isNotNull()
     recent = valid & F.col("in_recent")
-    aggs = [F.count_if(valid).alias("_baskets"), F.count_if(recent).alias("last__baskets")]
+    aggs = [count_where(valid).alias("_baskets"), count_where(recent).alias("last__baskets")]
     for prefix in windows:
         value = F.when(recent, F.col("recent_products")) if prefix else F.when(valid, F.col("products"))
         aggs += _raw_stats(value, f"{prefix}uniq_prod_by_trunc")
@@ -309,18 +310,23 @@ def _basket_summary(baskets: DataFrame, windows: tuple[str, ...]) -> DataFrame:
 
 
 def _store_summary(stores: DataFrame, windows: tuple[str, ...]) -> DataFrame:
-    recent = F.col("in_recent")
-    aggs = [F.count(F.lit(1)).alias("_stores"), F.count_if(recent).alias("last__stores")]
+    # Every group has lines > 0.  Reading the column keeps the shelf
+    # aggregation identical to the one behind the favourite product, so both
+    # consumers share a single shuffle of the shelf grain.
+    valid = F.col(STORE).isNotNull() & (F.col("lines") > 0)
+    recent = valid & F.col("in_recent")
+    aggs = [count_where(valid).alias("_stores"), count_where(recent).alias("last__stores")]
     for prefix in windows:
-        value = F.when(recent, F.col("recent_products")) if prefix else F.col("products")
+        value = F.when(recent, F.col("recent_products")) if prefix else F.when(valid, F.col("products"))
         aggs += _raw_stats(value, f"{prefix}product_uni")
     return stores.groupBy(CLIENT).agg(*aggs)
 
 
 def _favourite_summary(products: DataFrame) -> DataFrame:
+    valid = F.col(PRODUCT).isNotNull()
     return products.groupBy(CLIENT).agg(
-        F.max("lines").alias("lovely_prod_count"),
-        F.max(F.when(F.col("recent_lines") > 0, F.col("recent_lines"))).alias("last_lovely_prod_count"),
+        F.max(F.when(valid, F.col("lines"))).alias("lovely_prod_count"),
+        F.max(F.when(valid & (F.col("recent_lines") > 0), F.col("recent_lines"))).alias("last_lovely_prod_count"),
     )
 
 

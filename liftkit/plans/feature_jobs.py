@@ -198,7 +198,7 @@ def transaction_rollup(purchases: DataFrame) -> DataFrame:
 def client_store_variety(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct products and lines for every (client, store) pair."""
     shelf = feat.shelf_groups(tables.purchases(spark, data_dir))
-    stores = feat.store_groups(shelf)
+    stores = feat.store_groups(shelf).where(F.col(feat.STORE).isNotNull())
     return stores.select(feat.CLIENT, feat.STORE, F.col("products").alias("distinct_products"), "lines")
 
 
