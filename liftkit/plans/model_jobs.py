@@ -88,6 +88,7 @@ class ModelData:
 
     def __init__(self, spark: SparkSession, data_dir: str, columns: tuple[str, ...] = feat.SELECTED_FEATURES, features: DataFrame | None = None):
         require_client_records(spark, data_dir, ("uplift_train", "uplift_test"))
+        self.source_dir = data_dir
         self.columns = tuple(columns)
         self.features = features if features is not None else written_features(spark, data_dir, self.columns)
         split = ranking.holdout_split(tables.uplift_train(spark, data_dir))
