@@ -32,6 +32,12 @@ from liftkit.sources import tables
 
 SWEEP_TREES = tuple(range(100, 1001, 100))
 
+# Fitted batch-setting pairs, keyed by session, data folder, input files and
+# the rows learned from.  Several jobs need the very same pair (all hold-out
+# and importance jobs learn from the learn part), so it is fitted once per
+# session and input.
+_FITTED_PAIRS: dict[tuple, TwoModelUpliftModel] = {}
+
 
 # ---------------------------------------------------------------------------
 # Model input
@@ -84,7 +90,12 @@ def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class ModelData:
-    """Labelled and test rows with feature vectors, persisted for repeated fitting."""
+    """Labelled and test rows with feature vectors.
+
+    The rows come from the written feature table, so recomputing them is a
+    join of two small tables; Spark ML persists its own training instances.
+    Jobs that fit many models call ``cache`` and later ``release``.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, columns: tuple[str, ...] = feat.SELECTED_FEATURES, features: DataFrame | None = None):
         require_client_records(spark, data_dir, ("uplift_train", "uplift_test"))
@@ -92,17 +103,16 @@ class ModelData:
         self.columns = tuple(columns)
         self.features = features if features is not None else written_features(spark, data_dir, self.columns)
         split = ranking.holdout_split(tables.uplift_train(spark, data_dir))
-        self.labelled = (
-            matrix(split, self.features, self.columns)
-            .withColumn("features", as_vector("features"))
-            .persist()
-        )
-        self.test = (
-            matrix(tables.uplift_test(spark, data_dir), self.features, self.columns)
-            .withColumn("features", as_vector("features"))
-            .persist()
+        self.labelled = matrix(split, self.features, self.columns).withColumn("features", as_vector("features"))
+        self.test = matrix(tables.uplift_test(spark, data_dir), self.features, self.columns).withColumn(
+            "features", as_vector("features")
         )
 
+    def cache(self) -> "ModelData":
+        self.labelled = self.labelled.persist()
+        self.test = self.test.persist()
+        return self
+
     @property
     def learn(self) -> DataFrame:
         return self.labelled.where(F.col("part") == "learn")
@@ -116,6 +126,23 @@ class ModelData:
         self.test.unpersist()
 
 
+def input_signature(spark: SparkSession, data_dir: str) -> tuple:
+    """Identifies the inputs of a job: the session and every input file."""
+    files = []
+    for name in ("loyalty_clients", "purchases", "uplift_train", "uplift_test"):
+        files += tables.read_table(spark, data_dir, name).inputFiles()
+    return (spark.sparkContext.applicationId, data_dir, tuple(sorted(files)))
+
+
+def batch_pair(spark: SparkSession, data_dir: str, data: ModelData, rows: str) -> TwoModelUpliftModel:
+    """The batch-setting pair fitted on ``rows`` ('learn' or 'labelled'), fitted once per input."""
+    key = input_signature(spark, data_dir) + (rows, data.columns)
+    if key not in _FITTED_PAIRS:
+        source = data.learn if rows == "learn" else data.labelled
+        _FITTED_PAIRS[key] = TwoModelUplift(boosted_trees()).fit(source)
+    return _FITTED_PAIRS[key]
+
+
 def holdout_score(model: TwoModelUpliftModel, valid: DataFrame, rate: float = 0.3) -> DataFrame:
     """Uplift at ``rate`` of the model's ranking of the hold-out rows."""
     scored = model.transform(valid)
@@ -129,7 +156,10 @@ def holdout_score(model: TwoModelUpliftModel, valid: DataFrame, rate: float = 0.
 def uplift_holdout_validation(spark: SparkSession, data_dir: str, classifier=None) -> DataFrame:
     """Fit both arm models on the learn part and score the ranking on the hold-out."""
     data = ModelData(spark, data_dir)
-    model = TwoModelUplift(classifier or boosted_trees()).fit(data.learn)
+    if classifier is None:
+        model = batch_pair(spark, data_dir, data, "learn")
+    else:
+        model = TwoModelUplift(classifier).fit(data.learn)
     counts = data.labelled.groupBy().agg(
         F.count_if(F.col("part") == "learn").alias("learn_rows"),
         F.count_if(F.col("part") == "valid").alias("valid_rows"),
@@ -144,21 +174,21 @@ def uplift_holdout_validation(spark: SparkSession, data_dir: str, classifier=Non
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hold-out client uplift from arm models fitted on the learn part."""
     data = ModelData(spark, data_dir)
-    model = TwoModelUplift(boosted_trees()).fit(data.learn)
+    model = batch_pair(spark, data_dir, data, "learn")
     return model.transform(data.valid).select("client_id", "treatment_flg", "target", "uplift")
 
 
 def two_model_uplift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both arm probabilities and their difference for every test client."""
     data = ModelData(spark, data_dir)
-    model = TwoModelUplift(boosted_trees()).fit(data.labelled)
+    model = batch_pair(spark, data_dir, data, "labelled")
     return model.transform(data.test).select("client_id", "p_treated", "p_control", "uplift")
 
 
 def model_pair_persistence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the fitted pair, reload it, and score test clients with both pairs."""
     data = ModelData(spark, data_dir)
-    model = TwoModelUplift(boosted_trees()).fit(data.labelled)
+    model = batch_pair(spark, data_dir, data, "labelled")
     path = out_dir or fresh_work_dir(spark, "model-pair")
     model.save(path)
     reloaded = TwoModelUpliftModel.load(spark, path)
@@ -194,7 +224,10 @@ def write_submission(
 def uplift_test_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None, data: ModelData | None = None, classifier=None) -> DataFrame:
     """Refit both arm models on all labelled clients, score and write the submission."""
     data = data or ModelData(spark, data_dir)
-    model = TwoModelUplift(classifier or boosted_trees()).fit(data.labelled)
+    if classifier is None:
+        model = batch_pair(spark, data_dir, data, "labelled")
+    else:
+        model = TwoModelUplift(classifier).fit(data.labelled)
     scores = model.transform(data.test)
     _, written = write_submission(spark, scores, model, out_dir or fresh_work_dir(spark, "submission"))
     return written
@@ -228,7 +261,7 @@ def sweep(data: ModelData, param: str, values: list, base_params: dict | None =
 
 def n_estimators_sweep(spark: SparkSession, data_dir: str, values: tuple[int, ...] = SWEEP_TREES) -> DataFrame:
     """Hold-out uplift for 100 to 1000 trees, each trial from the base settings."""
-    data = ModelData(spark, data_dir)
+    data = ModelData(spark, data_dir).cache()
     try:
         rows = sweep(data, "n_estimators", list(values))
     finally:
@@ -251,7 +284,7 @@ def _arm_splits(spark: SparkSession, model: TwoModelUpliftModel, columns: tuple[
 
 def learn_part_pair(spark: SparkSession, data_dir: str) -> tuple[ModelData, TwoModelUpliftModel]:
     data = ModelData(spark, data_dir)
-    return data, TwoModelUplift(boosted_trees()).fit(data.learn)
+    return data, batch_pair(spark, data_dir, data, "learn")
 
 
 def split_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,7 +331,7 @@ def feature_selection_refit(spark: SparkSession, data_dir: str, out_dir: str | N
     the kept features (in feature-table order), and the refitted pair saved.
     """
     out_dir = out_dir or fresh_work_dir(spark, "feature-selection")
-    data = ModelData(spark, data_dir, feat.ALL_FEATURES)
+    data = ModelData(spark, data_dir, feat.ALL_FEATURES).cache()
     model = TwoModelUplift(default_boosted_trees()).fit(data.learn)
     splits = _arm_splits(spark, model, data.columns, f"{out_dir}/all-feature-models")
     wide = splits.groupBy("feature_index", "feature").agg(
@@ -310,7 +343,7 @@ def feature_selection_refit(spark: SparkSession, data_dir: str, out_dir: str | N
     kept = tuple(r["feature"] for r in table.where("kept").orderBy("feature_index").select("feature").collect())
     data.release()
     if kept:
-        reduced = ModelData(spark, data_dir, kept, features=data.features.select("client_id", *kept))
+        reduced = ModelData(spark, data_dir, kept, features=data.features.select("client_id", *kept)).cache()
         refit = TwoModelUplift(default_boosted_trees()).fit(reduced.learn)
         score = holdout_score(refit, reduced.valid).first()["uplift"]
         spark.createDataFrame([(len(kept), score)], "kept_features int, uplift_at_30 double").write.mode(
