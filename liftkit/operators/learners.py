@@ -149,6 +149,53 @@ class TwoModelUpliftModel:
         return cls(treated, control, meta["features_col"])
 
 
+# ---------------------------------------------------------------------------
+# Staged scores of boosted trees
+
+
+def staged_probabilities(
+    model,
+    df: DataFrame,
+    stages: list[int],
+    features_col: str = "features",
+    keep: tuple[str, ...] = ("client_id",),
+    block: int = 100,
+) -> DataFrame:
+    """P(target = 1) from the first k trees of a logistic boosted-tree model, for each k.
+
+    Adds ``p_<k>`` for every k in ``stages``.  Boosting fits tree m with seed
+    ``seed + m`` on the residuals of trees 1..m-1, so the first k trees of a
+    model are the model a k-tree fit would give; scoring prefixes therefore
+    replaces one fit per tree count.  The margin of k trees is the weighted
+    sum of their predictions and the probability its logistic link
+    1 / (1 + exp(-2 * margin)).  The plan is cut with a checkpoint after each
+    block of trees so it stays shallow.
+    """
+    trees, weights = model.trees, model.treeWeights
+    last = max(stages)
+    if last > len(trees):
+        raise ValueError(f"model has {len(trees)} trees, {last} requested")
+    out = df.select(*keep, features_col).withColumn("_margin", F.lit(0.0))
+    done = []
+    for start in range(0, last, block):
+        names = []
+        for i in range(start, min(start + block, last)):
+            tree = trees[i].copy()
+            tree.setFeaturesCol(features_col)
+            tree.setPredictionCol(f"_t{i}")
+            out = tree.transform(out)
+            names.append(i)
+        margin = F.col("_margin")
+        for i in names:
+            margin = margin + F.lit(float(weights[i])) * F.col(f"_t{i}")
+            if i + 1 in stages:
+                out = out.withColumn(f"p_{i + 1}", F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin)))
+                done.append(i + 1)
+        out = out.withColumn("_margin", margin).select(*keep, features_col, "_margin", *[f"p_{k}" for k in done])
+        out = out.checkpoint(eager=True)
+    return out.drop("_margin")
+
+
 # ---------------------------------------------------------------------------
 # Exact baseline: mean response per segment
 

@@ -25,9 +25,10 @@ from liftkit.operators.learners import (
     boosted_trees,
     default_boosted_trees,
     filled_array,
+    staged_probabilities,
 )
 from liftkit.plans.feature_jobs import write_selected_features
-from liftkit.session import fresh_work_dir
+from liftkit.session import checkpoint_root, fresh_work_dir
 from liftkit.sources import tables
 
 SWEEP_TREES = tuple(range(100, 1001, 100))
@@ -259,11 +260,34 @@ def sweep(data: ModelData, param: str, values: list, base_params: dict | None =
     return [(param, value, results[value]) for value in values]
 
 
+def tree_count_sweep(spark: SparkSession, data: ModelData, values: list[int], rate: float = 0.3) -> list[tuple]:
+    """Hold-out uplift for several tree counts from one fit per arm.
+
+    Each arm is fitted once with the largest count; the model with k trees is
+    the first k trees of that fit (boosting seeds tree m with seed + m), so
+    every trial starts from the same base settings and differs only in the
+    number of trees.
+    """
+    checkpoint_root(spark)
+    pair = TwoModelUplift(boosted_trees(maxIter=max(values))).fit(data.learn)
+    keep = ("client_id", "treatment_flg", "target")
+    treated = staged_probabilities(pair.treated, data.valid, list(values), keep=keep)
+    control = staged_probabilities(pair.control, data.valid, list(values), keep=keep).select(
+        "client_id", *[F.col(f"p_{k}").alias(f"c_{k}") for k in values]
+    )
+    both = treated.join(control, "client_id")
+    rows = []
+    for k in values:
+        scored = both.select(*keep, (F.col(f"p_{k}") - F.col(f"c_{k}")).alias("score"))
+        rows.append(("n_estimators", k, ranking.uplift_at_k(scored, rate).first()["uplift"]))
+    return rows
+
+
 def n_estimators_sweep(spark: SparkSession, data_dir: str, values: tuple[int, ...] = SWEEP_TREES) -> DataFrame:
     """Hold-out uplift for 100 to 1000 trees, each trial from the base settings."""
     data = ModelData(spark, data_dir).cache()
     try:
-        rows = sweep(data, "n_estimators", list(values))
+        rows = tree_count_sweep(spark, data, list(values))
     finally:
         data.release()
     return spark.createDataFrame(rows, "param string, value bigint, uplift_at_30 double")

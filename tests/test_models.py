@@ -100,3 +100,19 @@ def test_missing_client_record_fails(spark, scratch, sf001):
     train.unionByName(spark.createDataFrame([("0000000000", 1, 1)], train.schema)).write.parquet(f"{scratch}/uplift_train.parquet")
     with pytest.raises(ValueError, match="without a client record"):
         mj.model_input_matrix(spark, scratch)
+
+
+def test_staged_prefixes_equal_shorter_fits(spark, data):
+    from liftkit.operators.learners import staged_probabilities
+    from pyspark.ml.functions import vector_to_array
+
+    rows = data.learn.where("treatment_flg = 1").select("features", F.col("target").cast("double").alias("label"))
+    long_fit = boosted_trees(maxIter=12).fit(rows)
+    short_fit = boosted_trees(maxIter=5).fit(rows)
+    staged = staged_probabilities(long_fit, data.valid, [5, 12], block=4)
+    direct_short = short_fit.transform(data.valid).select("client_id", vector_to_array("probability")[1].alias("s"))
+    direct_long = long_fit.transform(data.valid).select("client_id", vector_to_array("probability")[1].alias("l"))
+    joined = staged.join(direct_short, "client_id").join(direct_long, "client_id")
+    worst = joined.agg(F.max(F.abs(F.col("p_5") - F.col("s"))), F.max(F.abs(F.col("p_12") - F.col("l")))).first()
+    assert joined.count() == data.valid.count()
+    assert worst[0] <= 1e-12 and worst[1] <= 1e-12
