@@ -260,7 +260,7 @@ def sweep(data: ModelData, param: str, values: list, base_params: dict | None =
     return [(param, value, results[value]) for value in values]
 
 
-def tree_count_sweep(spark: SparkSession, data: ModelData, values: list[int], rate: float = 0.3) -> list[tuple]:
+def tree_count_sweep(spark: SparkSession, data: ModelData, values: list[int], rate: float = 0.3, tree_params: dict | None = None) -> list[tuple]:
     """Hold-out uplift for several tree counts from one fit per arm.
 
     Each arm is fitted once with the largest count; the model with k trees is
@@ -269,7 +269,9 @@ def tree_count_sweep(spark: SparkSession, data: ModelData, values: list[int], ra
     number of trees.
     """
     checkpoint_root(spark)
-    pair = TwoModelUplift(boosted_trees(maxIter=max(values))).fit(data.learn)
+    params = dict(tree_params or {})
+    params["maxIter"] = max(values)
+    pair = TwoModelUplift(boosted_trees(**params)).fit(data.learn)
     keep = ("client_id", "treatment_flg", "target")
     treated = staged_probabilities(pair.treated, data.valid, list(values), keep=keep)
     control = staged_probabilities(pair.control, data.valid, list(values), keep=keep).select(

@@ -116,3 +116,24 @@ def test_staged_prefixes_equal_shorter_fits(spark, data):
     worst = joined.agg(F.max(F.abs(F.col("p_5") - F.col("s"))), F.max(F.abs(F.col("p_12") - F.col("l")))).first()
     assert joined.count() == data.valid.count()
     assert worst[0] <= 1e-12 and worst[1] <= 1e-12
+
+
+def test_batch_run_writes_every_output(spark, sf0001, scratch):
+    import os
+
+    from liftkit.plans import batch_jobs
+    from liftkit.sources import tables
+
+    now = dt.datetime(2019, 3, 18, 9, 30)
+    out = f"{scratch}/run"
+    submission = batch_jobs.uplift_batch_run(spark, sf0001, out, now=now, sweep_values=(4, 8), tree_params={"maxIter": 8})
+    test_ids = tables.uplift_test(spark, sf0001).select("client_id")
+    assert submission.select("client_id").exceptAll(test_ids).count() == 0
+    assert test_ids.exceptAll(submission.select("client_id")).count() == 0
+    stamp = "2019-03-18-09"
+    for name in (f"submission{stamp}.csv", f"models_{stamp}", f"features_{stamp}", f"holdout_{stamp}", f"sweep_{stamp}", "inputs"):
+        assert os.path.exists(f"{out}/{name}"), name
+    sweep = spark.read.json(f"{out}/sweep_{stamp}").collect()
+    assert sorted(r["value"] for r in sweep) == [4, 8]
+    with pytest.raises(Exception):
+        batch_jobs.uplift_batch_run(spark, sf0001, out, now=now, sweep_values=(4, 8), tree_params={"maxIter": 8})
