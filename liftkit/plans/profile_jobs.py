@@ -115,8 +115,11 @@ def first_lines(purchases: DataFrame, limit: int = 200_000) -> DataFrame:
         remaining -= row["n"]
     if not keep:
         return purchases.limit(0)
+    # The file-path filter lets the scan skip files past the limit; the row
+    # bounds then cut the last file at the needed position.
+    needed = located.where(F.col("_metadata.file_path").isin([f for f, _ in keep]))
     cond = reduce(lambda a, b: a | b, [(F.col("_file") == f) & (F.col("_row") < n) for f, n in keep])
-    return located.where(cond).orderBy("_file", "_row").drop("_file", "_row")
+    return needed.where(cond).orderBy("_file", "_row").drop("_file", "_row")
 
 
 def purchases_first_lines(spark: SparkSession, data_dir: str, limit: int = 200_000) -> DataFrame:

@@ -51,3 +51,24 @@ def test_profile_job_on_odd_rows(spark, odd_dir, name):
 
 def test_model_input_matrix_matches_reference(spark, sf001):
     assert_same_rows(mj.model_input_matrix(spark, sf001), sf001, reference_sql("model_input_matrix"))
+
+
+def test_first_lines_follow_file_name_then_row_order(spark, sf0001, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from liftkit.sources import tables
+
+    source = tables.purchases(spark, sf0001)
+    source.repartition(5).write.parquet(f"{scratch}/purchases.parquet")
+    stored = spark.read.schema(source.schema).parquet(f"{scratch}/purchases.parquet")
+    got = pj.first_lines(stored, 2500).collect()
+    files = sorted(glob.glob(f"{scratch}/purchases.parquet/*.parquet"))
+    expected = []
+    for path in files:
+        expected += pq.read_table(path).to_pylist()
+    expected = expected[:2500]
+    got_rows = [tuple(r) for r in got]
+    want_rows = [tuple(row[c] for c in source.columns) for row in expected]
+    assert got_rows == want_rows
