@@ -4,9 +4,9 @@ Ranking a whole treatment arm with a window function would move the arm into
 one task.  ``rank_within`` instead range-partitions the rows on the sort key
 (Spark samples the boundaries), sorts each partition, numbers rows inside each
 partition and adds the number of rows of the same group held by all earlier
-partitions.  Only one row per (partition, group) travels to the driver side of
-the broadcast, so the result is exact and the work stays spread out however
-large an arm is.
+partitions.  Only one row per (partition, group) is broadcast back to the
+rows, so the result is exact and the work stays spread out however large an
+arm is.
 """
 
 from __future__ import annotations
