@@ -176,3 +176,24 @@ def test_recent_filter_reaches_the_scan(spark, sf0001):
 
     plan = fj.recent_purchase_lines(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(transaction_datetime), GreaterThanOrEqual(transaction_datetime" in plan
+
+
+def test_importance_ranking_extremes_and_union(spark):
+    from liftkit.operators import importances as imp
+
+    rows = [("treated", f"f{i:02d}", s) for i, s in enumerate([5, 0, 3, 3, 9, 0, 1, 2, 7, 4, 0, 6, 8, 2, 1, 5, 3, 0])]
+    rows += [("control", f"f{i:02d}", 0) for i in range(18)]
+    splits = spark.createDataFrame(rows, "arm string, feature string, splits bigint")
+    ranked = imp.rank_by_splits(splits)
+    treated = [(r["feature"], r["rank"]) for r in ranked.where("arm = 'treated'").orderBy("rank").collect()]
+    assert [rank for _, rank in treated] == list(range(1, 19))
+    assert treated[0] == ("f04", 1) and treated[1] == ("f12", 2)
+    # ties by feature name: f02 and f03 and f16 all have 3 splits
+    names = [f for f, _ in treated]
+    assert names.index("f02") < names.index("f03") < names.index("f16")
+    ends = imp.extremes(ranked, 15)
+    most = [r["feature"] for r in ends.where("arm = 'treated' AND end = 'most'").orderBy("position").collect()]
+    least = [r["feature"] for r in ends.where("arm = 'treated' AND end = 'least'").orderBy("position").collect()]
+    assert most == names[:15] and least == names[-15:]
+    used = {r["feature"] for r in splits.where("splits > 0").select("feature").distinct().collect()}
+    assert used == {f for f, s in [(r[1], r[2]) for r in rows] if s > 0}
