@@ -130,12 +130,13 @@ class ByteBpe:
         token = self.single[np.frombuffer(piece, dtype=np.uint8)].tolist()
         after, before = [*range(1, len(piece)), -1], list(range(-1, len(piece) - 1))
         union, span = self.unions.get, self.span
+        never = span * width  # above any rank * width + position
 
         def value(left: int, right: int) -> int:
             rank = union(token[left] * span + token[right]) if left >= 0 and right >= 0 else None
-            return NEVER if rank is None else rank * width + left
+            return never if rank is None else rank * width + left
 
-        tree = [NEVER] * (2 * width)
+        tree = [never] * (2 * width)
         tree[width : width + len(piece) - 1] = [value(i, i + 1) for i in range(len(piece) - 1)]
         for node in range(width - 1, 0, -1):
             tree[node] = min(tree[2 * node], tree[2 * node + 1])
@@ -150,14 +151,14 @@ class ByteBpe:
                     return
                 tree[node] = low
 
-        while tree[1] != NEVER:
+        while tree[1] != never:
             rank, at = divmod(tree[1], width)
             gone = after[at]
             token[at], token[gone] = rank, -1
             after[at] = right = after[gone]
             if right >= 0:
                 before[right] = at
-            update(gone, NEVER)
+            update(gone, never)
             update(at, value(at, right))
             if before[at] >= 0:
                 update(before[at], value(before[at], at))

@@ -188,12 +188,13 @@ def redact(text: Column, secrets: Column, mask: str = MASK) -> Column:
 
 def redact_documents(documents: DataFrame) -> DataFrame:
     """All documents, with secrets masked and ``n_chars`` brought up to date."""
-    found = find_secrets(documents, column="_secrets")
-    changed = {"text": redact(F.col("text"), F.col("_secrets"))}
-    if "n_chars" in documents.columns:
+    found = find_secrets(documents.select(F.struct(*documents.columns).alias("row"), "doc_id", "text"))
+    masked = found.select("row", redact(F.col("text"), F.col("secrets")).alias("text"), (F.size("secrets") > 0).alias("changed"))
+    values = {c: F.col("row")[c] for c in documents.columns} | {"text": F.col("text")}
+    if "n_chars" in values:
         kind = documents.schema["n_chars"].dataType
-        changed["n_chars"] = F.when(F.size("_secrets") > 0, F.length(changed["text"]).cast(kind)).otherwise(F.col("n_chars"))
-    return found.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in documents.columns])
+        values["n_chars"] = F.when(F.col("changed"), F.length("text").cast(kind)).otherwise(values["n_chars"])
+    return masked.select(*[value.alias(c) for c, value in values.items()])
 
 
 def joined(secrets: Column) -> Column:

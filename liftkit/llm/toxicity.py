@@ -56,7 +56,8 @@ def mine_terms(sample: DataFrame, most: int = MOST_TERMS) -> tuple[list[str], fl
                 counts[label].update(terms_of(text))
                 counts[label][""] += 1  # the documents themselves
         terms = list(counts[0] | counts[1])
-        yield pd.DataFrame({"term": terms, "toxic": [counts[1][t] for t in terms], "clean": [counts[0][t] for t in terms]})
+        if terms:
+            yield pd.DataFrame({"term": terms, "toxic": [counts[1][t] for t in terms], "clean": [counts[0][t] for t in terms]})
 
     counted = staged(
         sample.mapInPandas(count, "term string, toxic bigint, clean bigint").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")),
