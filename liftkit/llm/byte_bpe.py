@@ -13,15 +13,17 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 from re import compile as compile_plain
 from sys import byteorder
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from liftkit.llm.corpus import read_corpus_table
 
@@ -34,11 +36,13 @@ CHUNK = compile_plain(rf"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 SPACED_OUT = compile_plain(f" [{WHITE}]")
 NEVER = np.iinfo(np.int32).max
 # Chunks remembered per Python worker, and characters cut at a time.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 CHARACTERS = 1 << 21
 # Pieces up to this many bytes are stacked, this many leaves at a time (they fit a core's cache).
 STACKED_WIDTH = 64
 STACKED_LEAVES = 1 << 14
+# Documents whose ids are handed over at a time.
+HANDED_OVER = 256
 
 
 class ByteBpe:
@@ -230,53 +234,43 @@ def rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
         return file.read()
 
 
-class BpeColumns:
-    """``encode`` and ``decode`` as column functions.
+@lru_cache(maxsize=2)
+def coder(ranks: bytes) -> ByteBpe:
+    """The encoder of a rank file; a Python worker keeps it, with all it has learnt, for its next tasks."""
+    return ByteBpe(ranks)
 
-    The rank file is read where the job is planned and broadcast: its size is
-    the vocabulary's, whatever the data.
-    """
-
-    def __init__(self, spark: SparkSession, ranks: bytes):
-        shared = spark.sparkContext.broadcast(ranks)
-
-        @F.pandas_udf("array<int>")
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            bpe = ByteBpe(shared.value)
-            for texts in batches:
-                yield pd.Series(list(bpe.encode(texts)), dtype=object)
-
-        @F.pandas_udf("binary")
-        def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            bpe = ByteBpe(shared.value)
-            for ids in batches:
-                yield pd.Series([bpe.decode(i) for i in ids], dtype=object)
-
-        self._encode, self._decode = encode, decode
 
-    def encode(self, text: Column) -> Column:
-        """Token ids of each whole text; none for a null or empty one."""
-        return self._encode(text)
+def encode_documents(documents: DataFrame, ranks: bytes | None = None, decode: bool = False) -> DataFrame:
+    """Add ``token_ids`` and ``n_tokens`` to the documents, and with ``decode`` the bytes that the ids stand for.
 
-    def decode(self, ids: Column) -> Column:
-        """The bytes that token ids stand for."""
-        return self._decode(ids)
-
-
-def encode_documents(documents: DataFrame, ranks: bytes | None = None) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to the documents."""
-    bpe = BpeColumns(documents.sparkSession, ranks or rank_file())
-    others = [c for c in documents.columns if c not in ("token_ids", "n_tokens")]
-    encoded = documents.select(*others, bpe.encode(F.col("text")).alias("token_ids"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    Null and empty texts have no ids.  The rank file is read where the job is
+    planned and broadcast: its size is the vocabulary's, whatever the data.
+    """
+    others = documents.drop("token_ids", "n_tokens", *(["decoded"] if decode else []))
+    shared = documents.sparkSession.sparkContext.broadcast(ranks or rank_file())
+    schema = StructType([*others.schema.fields, StructField("token_ids", ArrayType(IntegerType(), False))])
+    if decode:
+        schema.add("decoded", BinaryType())
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = coder(shared.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, HANDED_OVER):
+                part = batch.slice(start, HANDED_OVER)
+                ids = list(bpe.encode(part.column("text").to_pylist()))
+                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                columns = [*part.columns, pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))]
+                if decode:
+                    columns.append(pa.array([bpe.decode(i) for i in ids], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return others.mapInArrow(encode, schema).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents and decode their ids: token counts and digests of both."""
-    ranks = rank_file()
-    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
-    decoded = BpeColumns(spark, ranks).decode(F.col("token_ids"))
-    return encoded.select("doc_id", "n_tokens", "token_ids", decoded.alias("decoded")).select(
+    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), decode=True)
+    return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftkit.llm.byte_bpe import RANK_FILE, ByteBpe, rank_file
+from liftkit.llm.byte_bpe import RANK_FILE, coder, rank_file
 from liftkit.llm.corpus import read_corpus_table, staged
 from liftkit.session import fresh_work_dir
 
@@ -36,7 +36,7 @@ def count_tokens(documents: DataFrame, ranks: dict[str, bytes]) -> DataFrame:
 
     @F.pandas_udf("array<bigint>")
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizers = [ByteBpe(content.value) for content in shared.values()]
+        tokenizers = [coder(content.value) for content in shared.values()]
         for texts in batches:
             columns = [np.fromiter(map(len, bpe.encode(texts)), np.int64, len(texts)) for bpe in tokenizers]
             yield pd.Series(list(np.stack(columns, axis=1)), dtype=object)

@@ -37,5 +37,7 @@ def test_documents(make_documents, odd_texts, coders):
     got = encode_documents(make_documents(list(enumerate(odd_texts)))).orderBy("doc_id").collect()
     assert [r.token_ids for r in got] == [coders[1].encode_ordinary(t or "") for t in odd_texts]
     assert [r.n_tokens for r in got] == [len(r.token_ids) for r in got]
+    decoded = encode_documents(make_documents(list(enumerate(odd_texts))), decode=True).select("text", "decoded").collect()
+    assert all(bytes(r.decoded) == (r.text or "").encode() for r in decoded)
     assert coders[0].decode(np.array([], dtype=np.int32)) == b""
     assert encode_documents(make_documents([])).count() == 0
