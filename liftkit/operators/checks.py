@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from liftkit.operators.joins import join_bounded
+from liftkit.operators.joins import join_staged
 
 # Columns that should be constant within a transaction, and their output names.
 TRANSACTION_CONSTANTS = (
@@ -35,24 +35,24 @@ def inconsistent_transactions(purchases: DataFrame) -> DataFrame:
     )
     differs = reduce(lambda a, b: a | b, [F.col(f"{c}__lo") != F.col(f"{c}__hi") for c, _ in TRANSACTION_CONSTANTS])
     flagged = bounds.where(differs).select("transaction_id")
-    lines = join_bounded(purchases, flagged, "transaction_id", "left_semi")
+    lines = join_staged(purchases, flagged, "transaction_id", "left_semi")
     return lines.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("lines"),
         *[F.count_distinct(c).alias(name) for c, name in TRANSACTION_CONSTANTS],
     )
 
 
-def lines_of_unknown_clients(purchases: DataFrame, clients: DataFrame, max_unknown_ids: int = 1_000_000) -> DataFrame:
+def lines_of_unknown_clients(purchases: DataFrame, clients: DataFrame) -> DataFrame:
     """Lines whose client_id equals no client record (exact comparison).
 
     Buyer ids are de-duplicated map-side and compared with the client records
     first, so no shuffle moves all lines by client (a staff card would put its
-    lines in one task).  The unknown ids are few; they are broadcast to pick
-    the lines once their count is checked.
+    lines in one task).  The unknown ids are few as a rule, and written before
+    they pick the lines.
     """
     buyers = purchases.select("client_id").distinct()
     unknown = buyers.join(clients.select("client_id"), "client_id", "left_anti")
-    return join_bounded(purchases, unknown, "client_id", "left_semi", max_rows=max_unknown_ids)
+    return join_staged(purchases, unknown, "client_id", "left_semi")
 
 
 def clients_without_purchases(clients: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def clients_without_purchases(clients: DataFrame, purchases: DataFrame) -> DataF
 
 
 def table_shape(df: DataFrame, name: str) -> DataFrame:
-    """Row count and stored column count of one table."""
+    """Row and column count of one table, read with the columns it is stored with."""
     return df.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias("table_name"), "rows", F.lit(len(df.columns)).cast(T.IntegerType()).alias("columns")
     )

@@ -42,6 +42,7 @@ from liftkit.functions.expressions import (
     finish_stat,
     in_window,
     indicator,
+    ntz_literal,
 )
 
 CLIENT = "client_id"
@@ -377,6 +378,8 @@ def purchase_features(
     # first would need a join of the full line table; the left join at client
     # grain below drops them after aggregation instead.
     lines = purchases
+    if windows == ("last_",):  # the time filter then reaches the scan
+        lines = purchases.where(F.col("transaction_datetime") >= ntz_literal(cutoff))
     summaries: list[DataFrame] = []
     # Transaction grain also carries the line counts that decide whether a
     # client has any line in a window.

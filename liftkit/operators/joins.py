@@ -1,25 +1,17 @@
-"""Join helpers that keep broadcasts behind a measured size."""
+"""Join helper for a side that is usually small but has no proven bound."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from liftkit.session import staged
 
-def join_bounded(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | list[str] | Column,
-    how: str = "left",
-    max_rows: int = 1_000_000,
-) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven small.
 
-    The row count of ``small`` is measured first.  Within the bound it is
-    broadcast, which also protects against a low-cardinality key sending a
-    large share of ``big`` to one task.  Beyond the bound the join falls back
-    to a shuffle join, where adaptive execution splits skewed partitions.
+def join_staged(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Join ``big`` with ``small``, which is computed once and written first.
+
+    Spark then plans the join from the written table's real size: it broadcasts
+    a small one, which also keeps a frequent key from sending its rows to one
+    task, and shuffles a large one, splitting skewed partitions.
     """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    return big.join(staged(small, "join-side"), on, how)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from liftkit.operators.joins import join_bounded
+from liftkit.session import fresh_work_dir, staged
 
 TREATED, CONTROL = 1, 0
 ARMS = (("treated", TREATED), ("control", CONTROL))
@@ -153,47 +153,53 @@ class TwoModelUpliftModel:
 # Staged scores of boosted trees
 
 
+def leaf_values(spark: SparkSession, saved_model_path: str) -> list[list[float]]:
+    """Every tree's predictions by leaf, in the order of the model's leaf column.
+
+    The result has the size of the model, whatever the data.
+    """
+    nodes = spark.read.parquet(f"{saved_model_path}/data").where("nodeData.leftChild < 0")
+    leaves = F.array_sort(F.collect_list(F.struct("nodeData.id", "nodeData.prediction")))
+    trees = nodes.groupBy("treeID").agg(leaves.alias("leaves")).orderBy("treeID").collect()
+    return [[leaf["prediction"] for leaf in tree["leaves"]] for tree in trees]
+
+
 def staged_probabilities(
     model,
     df: DataFrame,
     stages: list[int],
     features_col: str = "features",
     keep: tuple[str, ...] = ("client_id",),
-    block: int = 100,
 ) -> DataFrame:
     """P(target = 1) from the first k trees of a logistic boosted-tree model, for each k.
 
     Adds ``p_<k>`` for every k in ``stages``.  Boosting fits tree m with seed
     ``seed + m`` on the residuals of trees 1..m-1, so the first k trees of a
     model are the model a k-tree fit would give; scoring prefixes therefore
-    replaces one fit per tree count.  The margin of k trees is the weighted
-    sum of their predictions and the probability its logistic link
-    1 / (1 + exp(-2 * margin)).  The plan is cut with a checkpoint after each
-    block of trees so it stays shallow.
+    replaces one fit per tree count.  One pass finds the leaf that each row
+    reaches in every tree.  The margin of k trees is the sum of their leaves'
+    weighted predictions and the probability its logistic link
+    1 / (1 + exp(-2 * margin)).
     """
-    trees, weights = model.trees, model.treeWeights
-    last = max(stages)
-    if last > len(trees):
-        raise ValueError(f"model has {len(trees)} trees, {last} requested")
-    out = df.select(*keep, features_col).withColumn("_margin", F.lit(0.0))
-    done = []
-    for start in range(0, last, block):
-        names = []
-        for i in range(start, min(start + block, last)):
-            tree = trees[i].copy()
-            tree.setFeaturesCol(features_col)
-            tree.setPredictionCol(f"_t{i}")
-            out = tree.transform(out)
-            names.append(i)
-        margin = F.col("_margin")
-        for i in names:
-            margin = margin + F.lit(float(weights[i])) * F.col(f"_t{i}")
-            if i + 1 in stages:
-                out = out.withColumn(f"p_{i + 1}", F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin)))
-                done.append(i + 1)
-        out = out.withColumn("_margin", margin).select(*keep, features_col, "_margin", *[f"p_{k}" for k in done])
-        out = out.checkpoint(eager=True)
-    return out.drop("_margin")
+    if max(stages) > len(model.trees):
+        raise ValueError(f"model has {len(model.trees)} trees, {max(stages)} requested")
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, "staged-model")
+    model.write().save(path)
+    weighted = [[w * v for v in tree] for w, tree in zip(model.treeWeights, leaf_values(spark, path))]
+    values = F.from_json(F.lit(json.dumps(weighted)), "array<array<double>>")
+    finder = model.copy()
+    finder.setFeaturesCol(features_col)
+    finder.setLeafCol("_leaves")
+    reached = finder.transform(df.select(*keep, features_col)).select(*keep, features_col, vector_to_array("_leaves").alias("_leaves"))
+    steps = F.zip_with("_leaves", values, lambda leaf, tree: F.get(tree, leaf.cast("int")))
+    out = reached.select(*keep, features_col, steps.alias("_steps"))
+    columns, margin, done = [], F.lit(0.0), 0
+    for k in sorted(set(stages)):
+        out = out.withColumn(f"_m_{k}", F.aggregate(F.slice("_steps", done + 1, k - done), margin, lambda total, step: total + step))
+        margin, done = F.col(f"_m_{k}"), k
+        columns.append((1 / (1 + F.exp(-2.0 * margin))).alias(f"p_{k}"))
+    return out.select(*keep, features_col, *columns)
 
 
 # ---------------------------------------------------------------------------
@@ -227,14 +233,13 @@ class SegmentRateModel:
         self.rates = rates
         self.segment_col = segment_col
 
-    def transform(self, df: DataFrame, max_segments: int = 100_000) -> DataFrame:
+    def transform(self, df: DataFrame) -> DataFrame:
         """Attach segment rates and their difference to every row of ``df``.
 
-        Segments are few and a segment can hold a large share of all clients,
-        so a shuffle join on the segment would put that share in one task.  The
-        rate table is broadcast once its row count has been checked.
+        Segments are few as a rule and one can hold a large share of all clients.
+        The rates are written first, so that Spark broadcasts them when their
+        real size allows and a large segment stays spread over tasks.
         """
-        rates = self.rates.withColumnRenamed(self.segment_col, "_segment")
-        cond = df[self.segment_col].eqNullSafe(rates["_segment"])
-        joined = join_bounded(df, rates, cond, "left", max_rows=max_segments).drop("_segment")
+        rates = staged(self.rates.withColumnRenamed(self.segment_col, "_segment"), "segment-rates")
+        joined = df.join(rates, df[self.segment_col].eqNullSafe(rates["_segment"]), "left").drop("_segment")
         return joined.withColumn("uplift", F.col("treated_rate") - F.col("control_rate"))

@@ -176,9 +176,7 @@ def uplift_at_rates(
     def arm_value(arm: int, col: str) -> Column:
         return F.max(F.when(F.col("_arm") == arm, F.col(col)))
 
-    grid = F.broadcast(
-        scored.sparkSession.createDataFrame([(float(r),) for r in rates], "rate double")
-    )
+    grid = scored.sparkSession.createDataFrame([(float(r),) for r in rates], "rate double")
     wide = grid.join(
         long.groupBy("rate").agg(
             arm_value(TREATED, "taken").alias("treated_taken"),
@@ -216,6 +214,31 @@ def uplift_at_k(
     return uplift_at_rates(scored, [rate], score_col, treatment_col, target_col, key_col).drop("rate")
 
 
+def uplift_at_k_by_score(
+    scored: DataFrame,
+    scores: dict[int, str],
+    rate: float = 0.3,
+    treatment_col: str = "treatment_flg",
+    target_col: str = "target",
+    key_col: str = "client_id",
+) -> dict[int, float | None]:
+    """Uplift at one rate for several score columns, ranked together in one pass.
+
+    ``scores`` names the column of each result; one row per entry reaches the driver.
+    """
+    each = F.explode(F.array(*[F.struct(F.lit(k).alias("ranking"), F.col(c).alias("score")) for k, c in scores.items()]))
+    arms = scored.where(F.col(treatment_col).isin(TREATED, CONTROL)).select(key_col, treatment_col, target_col, each.alias("_s"))
+    long = arms.select(key_col, treatment_col, target_col, "_s.*")
+    order = [F.col("score").desc_nulls_last(), F.col(key_col).asc()]
+    ranked = rank_within(long, order, by=["ranking", treatment_col], rank_col="arm_rank", size_col="arm_size")
+    target = F.col(target_col).cast(T.DoubleType())
+    top = ranked.where(F.col("arm_rank") <= taken(rate)).groupBy("ranking").agg(
+        (F.avg(F.when(F.col(treatment_col) == TREATED, target)) - F.avg(F.when(F.col(treatment_col) == CONTROL, target))).alias("uplift")
+    )
+    found = {r["ranking"]: r["uplift"] for r in top.collect()}
+    return {k: found.get(k) for k in scores}
+
+
 def treatment_effect(labelled: DataFrame, treatment_col: str = "treatment_flg", target_col: str = "target") -> DataFrame:
     """Response rate of each arm and their difference, over all rows (uplift at rate 1)."""
     treated = F.col(treatment_col) == TREATED

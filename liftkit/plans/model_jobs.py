@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +34,12 @@ from liftkit.sources import tables
 
 SWEEP_TREES = tuple(range(100, 1001, 100))
 
-# Fitted batch-setting pairs, keyed by session, data folder, input files and
-# the rows learned from.  Several jobs need the very same pair (all hold-out
-# and importance jobs learn from the learn part), so it is fitted once per
-# session and input.
+# The last fitted batch-setting pairs, keyed by session, data folder, state of
+# the input files and the rows learned from.  Several jobs need the very same
+# pair (all hold-out and importance jobs learn from the learn part), so it is
+# fitted once per session and input.
 _FITTED_PAIRS: dict[tuple, TwoModelUpliftModel] = {}
+MOST_PAIRS = 4
 
 
 # ---------------------------------------------------------------------------
@@ -99,19 +101,23 @@ class ModelData:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, columns: tuple[str, ...] = feat.SELECTED_FEATURES, features: DataFrame | None = None):
-        require_client_records(spark, data_dir, ("uplift_train", "uplift_test"))
+        require_client_records(spark, data_dir, ("uplift_train",))
+        self.spark = spark
         self.source_dir = data_dir
         self.columns = tuple(columns)
         self.features = features if features is not None else written_features(spark, data_dir, self.columns)
         split = ranking.holdout_split(tables.uplift_train(spark, data_dir))
         self.labelled = matrix(split, self.features, self.columns).withColumn("features", as_vector("features"))
-        self.test = matrix(tables.uplift_test(spark, data_dir), self.features, self.columns).withColumn(
-            "features", as_vector("features")
-        )
+
+    @cached_property
+    def test(self) -> DataFrame:
+        """Test clients, read and checked only by jobs that score them."""
+        require_client_records(self.spark, self.source_dir, ("uplift_test",))
+        rows = matrix(tables.uplift_test(self.spark, self.source_dir), self.features, self.columns)
+        return rows.withColumn("features", as_vector("features"))
 
     def cache(self) -> "ModelData":
         self.labelled = self.labelled.persist()
-        self.test = self.test.persist()
         return self
 
     @property
@@ -124,15 +130,16 @@ class ModelData:
 
     def release(self) -> None:
         self.labelled.unpersist()
-        self.test.unpersist()
 
 
 def input_signature(spark: SparkSession, data_dir: str) -> tuple:
-    """Identifies the inputs of a job: the session and every input file."""
-    files = []
-    for name in ("loyalty_clients", "purchases", "uplift_train", "uplift_test"):
-        files += tables.read_table(spark, data_dir, name).inputFiles()
-    return (spark.sparkContext.applicationId, data_dir, tuple(sorted(files)))
+    """Identifies the inputs of a job: the session, and each table's files with their sizes and times."""
+    state = []
+    for name in ("loyalty_clients", "purchases", "uplift_train"):
+        file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files = tables.read_table(spark, data_dir, name).select(file.alias("file")).distinct()
+        state.append(tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file"))).first()))
+    return (spark.sparkContext.applicationId, data_dir, tuple(state))
 
 
 def batch_pair(spark: SparkSession, data_dir: str, data: ModelData, rows: str) -> TwoModelUpliftModel:
@@ -140,7 +147,10 @@ def batch_pair(spark: SparkSession, data_dir: str, data: ModelData, rows: str) -
     key = input_signature(spark, data_dir) + (rows, data.columns)
     if key not in _FITTED_PAIRS:
         source = data.learn if rows == "learn" else data.labelled
-        _FITTED_PAIRS[key] = TwoModelUplift(boosted_trees()).fit(source)
+        fitted = TwoModelUplift(boosted_trees()).fit(source)
+        while len(_FITTED_PAIRS) >= MOST_PAIRS:
+            _FITTED_PAIRS.pop(next(iter(_FITTED_PAIRS)))
+        _FITTED_PAIRS[key] = fitted
     return _FITTED_PAIRS[key]
 
 
@@ -222,15 +232,18 @@ def write_submission(
     return csv_path, written
 
 
-def uplift_test_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None, data: ModelData | None = None, classifier=None) -> DataFrame:
-    """Refit both arm models on all labelled clients, score and write the submission."""
+def uplift_test_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None, data: ModelData | None = None, classifier=None, overwrite: bool = False) -> DataFrame:
+    """Refit both arm models on all labelled clients, score and write the submission.
+
+    An existing submission of the same hour is replaced only with ``overwrite``.
+    """
     data = data or ModelData(spark, data_dir)
     if classifier is None:
         model = batch_pair(spark, data_dir, data, "labelled")
     else:
         model = TwoModelUplift(classifier).fit(data.labelled)
     scores = model.transform(data.test)
-    _, written = write_submission(spark, scores, model, out_dir or fresh_work_dir(spark, "submission"))
+    _, written = write_submission(spark, scores, model, out_dir or fresh_work_dir(spark, "submission"), overwrite=overwrite)
     return written
 
 
@@ -278,11 +291,9 @@ def tree_count_sweep(spark: SparkSession, data: ModelData, values: list[int], ra
         "client_id", *[F.col(f"p_{k}").alias(f"c_{k}") for k in values]
     )
     both = treated.join(control, "client_id")
-    rows = []
-    for k in values:
-        scored = both.select(*keep, (F.col(f"p_{k}") - F.col(f"c_{k}")).alias("score"))
-        rows.append(("n_estimators", k, ranking.uplift_at_k(scored, rate).first()["uplift"]))
-    return rows
+    scored = both.select(*keep, *[(F.col(f"p_{k}") - F.col(f"c_{k}")).alias(f"score_{k}") for k in values])
+    uplift = ranking.uplift_at_k_by_score(scored, {k: f"score_{k}" for k in values}, rate)
+    return [("n_estimators", k, uplift[k]) for k in values]
 
 
 def n_estimators_sweep(spark: SparkSession, data_dir: str, values: tuple[int, ...] = SWEEP_TREES) -> DataFrame:

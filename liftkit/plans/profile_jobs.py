@@ -20,7 +20,7 @@ LINE_DISTRIBUTIONS = ("express_points_received", "regular_points_spent", "expres
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of each input table."""
-    parts = [checks.table_shape(tables.read_table(spark, data_dir, name), name) for name in SCHEMAS]
+    parts = [checks.table_shape(spark.read.parquet(tables.table_path(data_dir, name)), name) for name in SCHEMAS]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  AQE re-plans joins and partition counts from
 # runtime statistics, which is how small aggregated sides get broadcast only
@@ -62,6 +62,23 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be inspected with os."""
-    return path[5:] if path.startswith("file:") else path
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a checkpoint does, survives lost executors, and
+    gives Spark the real size of the table when it plans the next join.
+    """
+    path = fresh_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def existing_paths(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Those of ``paths`` that exist, in any file system Spark can reach."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for path in paths:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        if place.getFileSystem(conf).exists(place):
+            found.append(path)
+    return found

@@ -109,7 +109,7 @@ def test_staged_prefixes_equal_shorter_fits(spark, data):
     rows = data.learn.where("treatment_flg = 1").select("features", F.col("target").cast("double").alias("label"))
     long_fit = boosted_trees(maxIter=12).fit(rows)
     short_fit = boosted_trees(maxIter=5).fit(rows)
-    staged = staged_probabilities(long_fit, data.valid, [5, 12], block=4)
+    staged = staged_probabilities(long_fit, data.valid, [5, 12])
     direct_short = short_fit.transform(data.valid).select("client_id", vector_to_array("probability")[1].alias("s"))
     direct_long = long_fit.transform(data.valid).select("client_id", vector_to_array("probability")[1].alias("l"))
     joined = staged.join(direct_short, "client_id").join(direct_long, "client_id")
@@ -131,9 +131,49 @@ def test_batch_run_writes_every_output(spark, sf0001, scratch):
     assert submission.select("client_id").exceptAll(test_ids).count() == 0
     assert test_ids.exceptAll(submission.select("client_id")).count() == 0
     stamp = "2019-03-18-09"
-    for name in (f"submission{stamp}.csv", f"models_{stamp}", f"features_{stamp}", f"holdout_{stamp}", f"sweep_{stamp}", "inputs"):
+    for name in (f"submission{stamp}.csv", f"models_{stamp}", f"features_{stamp}", f"holdout_{stamp}", f"sweep_{stamp}", f"inputs_{stamp}"):
         assert os.path.exists(f"{out}/{name}"), name
     sweep = spark.read.json(f"{out}/sweep_{stamp}").collect()
     assert sorted(r["value"] for r in sweep) == [4, 8]
     with pytest.raises(Exception):
         batch_jobs.uplift_batch_run(spark, sf0001, out, now=now, sweep_values=(4, 8), tree_params={"maxIter": 8})
+    # The refused run has left everything as it was.
+    assert spark.read.json(f"{out}/sweep_{stamp}").count() == 2
+    assert len(os.listdir(out)) == 7
+
+
+def test_batch_run_from_csv_without_optional_steps(spark, sf0001, scratch):
+    import os
+
+    from liftkit.plans import batch_jobs
+    from liftkit.sources import tables
+    from liftkit.sources.schemas import SCHEMAS
+
+    for name in SCHEMAS:
+        tables.read_table(spark, sf0001, name).write.option("header", True).csv(f"{scratch}/{name}.csv")
+    out = f"{scratch}/run"
+    submission = batch_jobs.uplift_batch_run(spark, scratch, out, sweep_values=(), tree_params={"maxIter": 4}, fmt="csv", validate=False)
+    assert submission.count() == tables.uplift_test(spark, sf0001).count()
+    assert not [n for n in os.listdir(out) if n.startswith(("sweep", "holdout"))]
+
+
+def test_scores_ranked_together_equal_single_rankings(spark, data):
+    from liftkit.operators import ranking
+
+    scored = data.valid.select("client_id", "treatment_flg", "target", F.crc32("client_id").alias("a"), F.hash("client_id").alias("b"))
+    together = ranking.uplift_at_k_by_score(scored, {1: "a", 2: "b"})
+    for k, column in ((1, "a"), (2, "b")):
+        assert together[k] == pytest.approx(ranking.uplift_at_k(scored, score_col=column).first()["uplift"], abs=1e-12)
+
+
+def test_rewritten_inputs_are_noticed(spark, sf0001, scratch):
+    from liftkit.sources import tables
+
+    for name in ("loyalty_clients", "purchases", "uplift_train"):
+        tables.read_table(spark, sf0001, name).write.parquet(f"{scratch}/{name}.parquet")
+    before = mj.input_signature(spark, scratch)
+    assert mj.input_signature(spark, scratch) == before
+    tables.uplift_train(spark, sf0001).limit(50).write.mode("overwrite").parquet(f"{scratch}/uplift_train.parquet")
+    assert mj.input_signature(spark, scratch) != before
+    # Hold-out jobs need no test clients: there is no such table here.
+    assert mj.ModelData(spark, scratch).valid.count() > 0
