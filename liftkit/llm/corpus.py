@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftkit.session import fresh_work_dir
+from liftkit.session import staged
 from liftkit.sources.tables import table_path
 
+__all__ = ["held_out", "labelled_sample", "read_corpus_table", "staged"]
+
 # One labelled row in FOLDS is held out; nothing is ever learned from it.
 FOLDS = 5
 
@@ -17,17 +19,6 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once under the shared checkpoint folder and read it back.
-
-    This cuts the lineage like a checkpoint does, survives lost executors, and
-    gives Spark the real size of the table when it plans the next join.
-    """
-    path = fresh_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def held_out(doc_id) -> F.Column:
     """True for the documents whose labels are kept for evaluation."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % FOLDS == 0, F.lit(False))
