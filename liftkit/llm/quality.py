@@ -10,6 +10,7 @@ expression, so documents are scored without leaving the JVM.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,8 +33,8 @@ class Rule:
     tests: tuple[tuple[str, str, float], ...]
     weight: float = 0.0
 
-    def holds(self) -> Column:
-        return reduce(lambda a, b: a & b, [F.col(s) <= v if op == "<=" else F.col(s) > v for s, op, v in self.tests])
+    def holds(self, statistic: Callable[[str], Column] = F.col) -> Column:
+        return reduce(lambda a, b: a & b, [statistic(s) <= v if op == "<=" else statistic(s) > v for s, op, v in self.tests])
 
 
 @dataclass(frozen=True)
@@ -41,10 +42,20 @@ class RuleEnsemble:
     rules: tuple[Rule, ...]
     intercept: float
 
-    def score(self) -> Column:
-        """Probability of good quality, over the columns of ``text_statistics``."""
-        total = reduce(lambda a, r: a + F.when(r.holds(), r.weight).otherwise(0.0), self.rules, F.lit(self.intercept))
-        return 1 / (1 + F.exp(-total))
+    def score(self, text: Column) -> Column:
+        """Probability of good quality of a text.
+
+        The statistics are bound once as a lambda's argument.  As plain columns
+        they would be copied into every rule when a filter on the score is
+        pushed down, and computed as often.
+        """
+
+        def probability(statistics: Column) -> Column:
+            total = reduce(lambda a, r: a + F.when(r.holds(lambda s: statistics[s]), r.weight).otherwise(0.0), self.rules, F.lit(self.intercept))
+            return 1 / (1 + F.exp(-total))
+
+        known = F.struct(*[c.alias(n) for n, c in text_statistics(text).items()])
+        return F.transform(F.array(known), probability)[0]
 
 
 def text_statistics(text: Column) -> dict[str, Column]:
@@ -112,15 +123,14 @@ def fit_rules(sample: DataFrame, trees: int = 12, depth: int = 3, penalty: float
 
 def score_quality(documents: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
     """Add ``quality_score`` (0 to 1) to every document; a null text counts as empty."""
-    row = F.struct(*documents.columns).alias("row")
-    scored = documents.select(row, *[c.alias(n) for n, c in text_statistics(F.col("text")).items()]).select("row", ensemble.score().alias("score"))
-    return scored.select(*[F.col("row")[c].alias(c) for c in documents.columns if c != "quality_score"], F.col("score").alias("quality_score"))
+    others = [c for c in documents.columns if c != "quality_score"]
+    return documents.select(*others, ensemble.score(F.col("text")).alias("quality_score"))
 
 
 def keep_good_documents(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The documents whose quality score reaches ``KEEP_FROM``."""
     ensemble = fit_rules(labelled_sample(documents, labels, "quality", sample_rows))
-    return score_quality(documents, ensemble).where(F.col("quality_score") >= KEEP_FROM).select(*documents.columns)
+    return documents.where(ensemble.score(F.col("text")) >= KEEP_FROM)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
