@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from liftkit.operators.quantiles import exact_quantiles
+
 # Byte widths of the Spark types a numeric column can hold or be narrowed to.
 TYPE_WIDTH = {"byte": 1, "short": 2, "int": 4, "long": 8, "float": 4, "double": 8}
 # Strict integer bounds of each narrow type (touching a bound moves up a type).
@@ -114,7 +116,6 @@ def distribution_stats(freq: DataFrame) -> DataFrame:
         F.sum("weight").alias("n"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-        F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.75)), F.col("weight")).alias("_q"),
         F.sum(F.col("value") * F.col("weight")).alias("_sum"),
     )
     mean = F.col("_sum") / F.col("n")
@@ -122,11 +123,11 @@ def distribution_stats(freq: DataFrame) -> DataFrame:
     dev = freq.join(F.broadcast(with_mean.select("distribution", "mean")), "distribution").groupBy("distribution").agg(
         F.sum(F.col("weight") * (F.col("value") - F.col("mean")) * (F.col("value") - F.col("mean"))).alias("_ss")
     )
-    out = with_mean.join(dev, "distribution")
+    out = with_mean.join(dev, "distribution").join(exact_quantiles(freq, ["distribution"], (0.25, 0.75)), "distribution")
     std = F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - F.lit(1))))
     return out.select(
         "distribution", "n", "min", "max",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"),
+        F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("q3"),
         std.alias("std"),
     )
 

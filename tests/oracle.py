@@ -3,22 +3,15 @@
 from __future__ import annotations
 
 import math
-import os
 
 import duckdb
 import numpy as np
 import pandas as pd
 
+from liftkit.plans.reference_sql import reference_sql
 from liftkit.sources.schemas import SCHEMAS
 from liftkit.sources.tables import table_path
 
-SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "liftkit", "plans", "sql")
-
-
-def reference_sql(name: str) -> str:
-    with open(os.path.join(SQL_DIR, f"{name}.sql")) as fh:
-        return fh.read()
-
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
