@@ -45,6 +45,26 @@ STACKED_LEAVES = 1 << 14
 HANDED_OVER = 256
 
 
+def cut(text: str) -> list[str]:
+    """A text in chunks that can be encoded apart."""
+    if SPACED_OUT.search(text):
+        return CHUNK.findall(text)
+    first, *others = text.split(" ")
+    return [first, *map(" ".__add__, others)] if first else list(map(" ".__add__, others))
+
+
+def cut_in_portions(texts: Iterable[str | None]) -> Iterator[list[list[str]]]:
+    """The chunks of each text, for about CHARACTERS characters at a time."""
+    waiting, held = [], 0
+    for text in texts:
+        waiting.append(cut(text or ""))
+        held += len(text or "")
+        if held > CHARACTERS:
+            yield waiting
+            waiting, held = [], 0
+    yield waiting
+
+
 class ByteBpe:
     """Encoder and decoder for the contents of a rank file (base64 token and rank per line)."""
 
@@ -168,8 +188,8 @@ class ByteBpe:
                 update(before[at], value(before[at], at))
         return np.array([t for t in token if t >= 0], dtype=np.int32).tobytes()
 
-    def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
-        """Ids of each piece; those of similar length are merged together."""
+    def encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
+        """Ids (int32 values) of each piece; those of similar length are merged together."""
         out, by_width = {}, {}
         for piece in pieces:
             raw = piece.encode("utf-8", "replace")
@@ -189,35 +209,22 @@ class ByteBpe:
 
     def _learn(self, chunks: set[str]) -> None:
         split = {chunk: self.split(chunk) for chunk in chunks}
-        ids = self._encode_pieces(set(chain.from_iterable(split.values()))).__getitem__
+        ids = self.encode_pieces(set(chain.from_iterable(split.values()))).__getitem__
         for chunk, pieces in split.items():
             self.known[chunk] = ids(pieces[0]) if len(pieces) == 1 else b"".join(map(ids, pieces))
 
-    def _cut(self, text: str) -> list[str]:
-        """A text in chunks that can be encoded apart."""
-        if SPACED_OUT.search(text):
-            return CHUNK.findall(text)
-        first, *others = text.split(" ")
-        return [first, *map(" ".__add__, others)] if first else list(map(" ".__add__, others))
-
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Token ids of each text; none for a null or empty one."""
-        waiting, held = [], 0
-        for text in texts:
-            waiting.append(self._cut(text or ""))
-            held += len(text or "")
-            if held > CHARACTERS:
-                yield from self._encode_chunks(waiting)
-                waiting, held = [], 0
-        yield from self._encode_chunks(waiting)
-
-    def _encode_chunks(self, cut: list[list[str]]) -> Iterator[np.ndarray]:
-        new = set(chain.from_iterable(cut)).difference(self.known)
+        for chunks_of_texts in cut_in_portions(texts):
+            yield from self._encode_chunks(chunks_of_texts)
+
+    def _encode_chunks(self, chunks_of_texts: list[list[str]]) -> Iterator[np.ndarray]:
+        new = set(chain.from_iterable(chunks_of_texts)).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-            new = set(chain.from_iterable(cut))
+            new = set(chain.from_iterable(chunks_of_texts))
         self._learn(new)
-        for chunks in cut:
+        for chunks in chunks_of_texts:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -228,6 +235,45 @@ class ByteBpe:
         return self.token_bytes[np.arange(ends[-1] if len(ends) else 0) + np.repeat(shift, sizes)].tobytes()
 
 
+class TokenCounter:
+    """Counts the tokens of texts under several vocabularies that share a split pattern.
+
+    Texts are cut and split once for all of them.  A chunk's counts are kept as
+    one integer with LANE bits for each vocabulary, so one sum adds up all; a
+    text of Spark's largest size has fewer than 2 ** LANE tokens.
+    """
+
+    LANE = 32
+
+    def __init__(self, vocabularies: list[ByteBpe]):
+        self.vocabularies = vocabularies
+        self.split = vocabularies[0].split
+        self.known: dict[str, int] = {}
+
+    def _learn(self, chunks: set[str]) -> None:
+        split = {chunk: self.split(chunk) for chunk in chunks}
+        pieces = set(chain.from_iterable(split.values()))
+        counts = dict.fromkeys(pieces, 0)
+        for lane, bpe in enumerate(self.vocabularies):
+            for piece, ids in bpe.encode_pieces(pieces).items():
+                counts[piece] += len(ids) // 4 << lane * self.LANE
+        for chunk, own in split.items():
+            self.known[chunk] = sum(map(counts.__getitem__, own))
+
+    def count(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
+        """Each text's number of tokens under each vocabulary; 0 for a null or empty one."""
+        shifts, mask = [lane * self.LANE for lane in range(len(self.vocabularies))], (1 << self.LANE) - 1
+        for chunks_of_texts in cut_in_portions(texts):
+            new = set(chain.from_iterable(chunks_of_texts)).difference(self.known)
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known.clear()
+                new = set(chain.from_iterable(chunks_of_texts))
+            self._learn(new)
+            for chunks in chunks_of_texts:
+                total = sum(map(self.known.__getitem__, chunks))
+                yield [total >> shift & mask for shift in shifts]
+
+
 def rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
     """A rank file's contents, from ``folder`` or the folder that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
@@ -240,6 +286,12 @@ def coder(ranks: bytes) -> ByteBpe:
     return ByteBpe(ranks)
 
 
+@lru_cache(maxsize=1)
+def counter(*ranks: bytes) -> TokenCounter:
+    """The token counter of some rank files, kept like ``coder``'s encoders."""
+    return TokenCounter([ByteBpe(r) for r in ranks])
+
+
 def encode_documents(documents: DataFrame, ranks: bytes | None = None, decode: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` to the documents, and with ``decode`` the bytes that the ids stand for.
 

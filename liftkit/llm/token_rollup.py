@@ -15,12 +15,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftkit.llm.byte_bpe import RANK_FILE, coder, rank_file
+from liftkit.llm.byte_bpe import RANK_FILE, counter, rank_file
 from liftkit.llm.corpus import read_corpus_table, staged
 from liftkit.session import fresh_work_dir
 
@@ -36,10 +35,9 @@ def count_tokens(documents: DataFrame, ranks: dict[str, bytes]) -> DataFrame:
 
     @F.pandas_udf("array<bigint>")
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizers = [coder(content.value) for content in shared.values()]
+        tokens = counter(*(content.value for content in shared.values()))
         for texts in batches:
-            columns = [np.fromiter(map(len, bpe.encode(texts)), np.int64, len(texts)) for bpe in tokenizers]
-            yield pd.Series(list(np.stack(columns, axis=1)), dtype=object)
+            yield pd.Series(list(tokens.count(texts)), dtype=object)
 
     counted = documents.select("doc_id", "source", "lang", F.arrays_zip(F.array(*map(F.lit, ranks)).alias("version"), counts("text").alias("tokens")).alias("c"))
     return counted.select("doc_id", "source", "lang", F.explode("c").alias("c")).select("doc_id", "source", "lang", "c.version", "c.tokens")
