@@ -83,6 +83,33 @@ def narrow_types(df: DataFrame, plan: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast(chosen[c]).alias(c) if c in chosen else F.col(c) for c in df.columns])
 
 
+def narrowing_changes(df: DataFrame, narrowed: DataFrame, table_name: str) -> DataFrame:
+    """Per numeric column of ``df``: its type in ``narrowed``, rows, nulls and values that the new type cannot hold exactly."""
+    stored = dict(numeric_columns(narrowed))
+    columns = [name for name, _ in numeric_columns(df)]
+
+    def changed(name: str) -> Column:
+        back = F.col(name).cast(stored[name]).cast(df.schema[name].dataType)
+        return F.count_if(back != F.col(name))
+
+    counts = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.array(*[F.struct(F.count(name).alias("known"), changed(name).alias("changed")) for name in columns]).alias("counts"),
+    )
+    rows = [
+        F.struct(
+            F.lit(table_name).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            F.lit(stored[name]).alias("stored_type"),
+            F.col("rows"),
+            (F.col("rows") - F.col("counts")[i]["known"]).alias("nulls"),
+            F.col("counts")[i]["changed"].alias("changed_values"),
+        )
+        for i, name in enumerate(columns)
+    ]
+    return counts.select(F.inline(F.array(*rows)))
+
+
 def savings(plan: DataFrame) -> DataFrame:
     """Bytes before and after narrowing per table, and the share saved."""
     totals = plan.groupBy("table_name").agg(

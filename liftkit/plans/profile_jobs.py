@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from liftkit.operators import checks, profiling
 from liftkit.plans.feature_jobs import min_transaction_values
 from liftkit.plans.model_jobs import missing_client_records
-from liftkit.session import checkpoint_root
+from liftkit.session import checkpoint_root, fresh_work_dir
 from liftkit.sources import tables
 from liftkit.sources.schemas import SCHEMAS
 
@@ -63,6 +63,24 @@ def narrowing_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.savings(narrowing_report(spark, data_dir))
 
 
+def narrowed_input_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the inputs with every numeric column in its narrowest type; report which values this changed.
+
+    The copies land in ``out_dir`` as ``<name>.parquet``; existing tables there
+    are never replaced.
+    """
+    out_dir = out_dir or fresh_work_dir(spark, "narrowed-inputs")
+    reports = []
+    for name in SCHEMAS:
+        table = tables.read_table(spark, data_dir, name)
+        plan = profiling.narrowing_plan(table, name)
+        narrowed = table if plan is None else profiling.narrow_types(table, plan)
+        narrowed.write.parquet(tables.table_path(out_dir, name))
+        if plan is not None:
+            reports.append(profiling.narrowing_changes(table, narrowed, name))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def distribution_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency table of the eight profiled distributions.
 
