@@ -4,8 +4,10 @@ Voters are lexicon words and word beginnings that labelled toxic texts share
 and clean ones lack.  Each voter votes for "toxic" where its term occurs.  A
 generative label model estimates, without looking at labels, how often each
 voter speaks up in either class and which voters agree more than the class
-explains; correlated voters share their say.  Its posterior labels then train a
-linear classifier over the terms, which scores every document.
+explains; correlated voters share their say.  Voters that never meet, such as
+those of different languages, get label models of their own, so that the silence
+of one language's voters does not clear a text in another.  The posterior labels
+then train a linear classifier over the terms, which scores every document.
 """
 
 from __future__ import annotations
@@ -28,13 +30,29 @@ MOST_TERMS = 400
 BEGINNING = 4
 # Voters correlated by more than this within a class share their say.
 SAME_SAY = 0.5
+# Voters correlated by more than this over all texts belong to one circle.
+SAME_CIRCLE = 0.1
+# A term marks toxic texts if more than this share of its texts is toxic.
+PURE = 0.8
+# Terms in fewer texts are not tried.
+LEAST_TEXTS = 3
+# At most this share of the terms taken may owe their place to chance.
+BY_CHANCE = 0.2
+# Belief in a vote that no other voters can confirm.
+TRUST = 0.95
 WORDS = re.compile(r"\w+").findall
 
 
 def terms_of(text: str | None) -> set[str]:
-    """Lower-case words of a text, and the beginnings of the longer ones (``idio*``)."""
+    """Lower-case words of a text, the beginnings of the longer ones (``idio*``),
+    and those beginnings that several different words share (``idio**``).
+
+    An insult in many inflected forms shows as a shared beginning, even where
+    clean texts have a word that begins alike.
+    """
     words = set(WORDS((text or "").lower()))
-    return words | {w[:BEGINNING] + "*" for w in words if len(w) > BEGINNING}
+    starts = Counter([w[:BEGINNING] for w in words if len(w) > BEGINNING])
+    return words.union([s + "*" for s in starts], [s + "**" for s, n in starts.items() if n > 1])
 
 
 def _family(text: str) -> int:
@@ -68,11 +86,23 @@ def mine_terms(sample: DataFrame, most: int = MOST_TERMS) -> tuple[list[str], fl
     share = n_toxic / max(1, n_toxic + n_clean)
     if not 0 < share < 1:
         return [], share
-    # How far a term's toxic share stands above the sample's, against chance among so many terms.
+    # How far a term's toxic share stands above the sample's: chance reaches evidence e with probability exp(-e) at most.
     own = (F.col("toxic") + 0.1) / (F.col("toxic") + F.col("clean") + 0.2)
     evidence = F.col("toxic") * F.log(own / share) + F.col("clean") * F.log((1 - own) / (1 - share))
-    marks = counted.where((F.col("term") != "") & (own > 0.5) & (evidence > float(np.log(20 * counted.count()))))
-    return [r["term"] for r in marks.orderBy(evidence.desc(), "term").limit(most).collect()], share
+    stars = F.length("term") - F.length(F.rtrim(F.lit("*"), "term"))
+    tried = counted.where((F.col("term") != "") & (F.col("toxic") + F.col("clean") >= LEAST_TEXTS)).select("term", stars.alias("kind"), own.alias("own"), evidence.alias("evidence"))
+    numbers = {r["kind"]: r["count"] for r in tried.groupBy("kind").count().collect()}
+    marks = tried.where((F.col("own") > max(PURE, share)) & (F.col("evidence") > 0)).orderBy(F.desc("evidence"), "term").limit(most).collect()
+    return [r["term"] for r in marks if r["evidence"] >= _least_evidence([m["evidence"] for m in marks if m["kind"] == r["kind"]], numbers[r["kind"]])], share
+
+
+def _least_evidence(found: list[float], tried: int) -> float:
+    """The evidence from which at most BY_CHANCE of the terms are expected to be chance (Benjamini-Hochberg).
+
+    ``found`` falls; ``tried`` is the number of terms among which it was found.
+    """
+    enough = [e for n, e in enumerate(found, 1) if tried * np.exp(-e) <= BY_CHANCE * n]
+    return min(enough, default=np.inf)
 
 
 @dataclass(frozen=True)
@@ -100,7 +130,7 @@ def fit_label_model(votes: np.ndarray, toxic_share: float, rounds: int = 25) ->
     """
     n, voters = votes.shape
     say = np.ones(voters)
-    belief = np.where(votes.any(axis=1), 0.95, toxic_share / 10)
+    belief = np.where(votes.any(axis=1), TRUST, toxic_share / 10)
     model = None
     for _ in range(rounds):
         share = float(np.clip(belief.mean(), 1e-4, 0.5))
@@ -115,6 +145,33 @@ def fit_label_model(votes: np.ndarray, toxic_share: float, rounds: int = 25) ->
     return model
 
 
+def voter_circles(votes: np.ndarray) -> np.ndarray:
+    """A number for each voter, the same for voters linked by speaking up in the same texts."""
+    share, together = votes.mean(axis=0), votes.T @ votes
+    deviation = np.sqrt(np.maximum(share * (1 - share), 1e-12))
+    linked = ((together / len(votes) - np.outer(share, share)) / np.outer(deviation, deviation) > SAME_CIRCLE) & (together > 1)
+    np.fill_diagonal(linked, True)
+    circle = np.arange(len(share))
+    while not np.array_equal(lowest := np.where(linked, circle, len(circle)).min(axis=1), circle):
+        circle = lowest
+    return circle
+
+
+def toxic_belief(votes: np.ndarray) -> np.ndarray:
+    """Probability that each row of 0/1 votes belongs to a toxic text: that any circle of voters is right to call it so.
+
+    How reliable voters are shows in how three or more of them agree; smaller
+    circles are trusted as they are.
+    """
+    clean = np.ones(len(votes))
+    circles = voter_circles(votes)
+    for circle in np.unique(circles):
+        own = votes[:, circles == circle]
+        spoken = own.any(axis=1)
+        clean *= 1 - (fit_label_model(own, spoken.mean()).posterior(own) if own.shape[1] > 2 else TRUST * spoken)
+    return 1 - clean
+
+
 def fit_linear(votes: np.ndarray, target: np.ndarray, penalty: float = 1e-4, steps: int = 400) -> tuple[np.ndarray, float]:
     """Logistic regression on soft targets by accelerated gradient descent: weights and intercept."""
     x = np.hstack([votes, np.ones((len(votes), 1))])
@@ -144,8 +201,7 @@ def fit_toxicity(sample: DataFrame) -> tuple[dict[str, float], float]:
     votes = np.zeros((len(rows), len(terms)))
     for i, row in enumerate(rows):
         votes[i, row["votes"]] = 1
-    posterior = fit_label_model(votes, share).posterior(votes)
-    weights, intercept = fit_linear(votes, posterior)
+    weights, intercept = fit_linear(votes, toxic_belief(votes))
     return dict(zip(terms, weights.tolist())), intercept
 
 

@@ -64,6 +64,24 @@ def test_insults_are_learned_and_found(make_documents, odd_texts, spark):
     assert fit_toxicity(spark.createDataFrame([], "text string, label int"))[0] == {}
 
 
+def test_inflected_insults_of_a_small_language_are_found(make_documents, spark):
+    """The second language and all insults are made up for the test; its clean texts also have words that begin like the insult."""
+    rng = random.Random(8)
+    endings = [a + b for a in "aeiou" for b in "xvqz"]
+
+    def text(i, small):
+        if not small:
+            return prose(rng) + (" " + " ".join(rng.sample(["blarg", "snork", "grub", "plonk", "twerb", "drivel"], 4)) if i % 5 == 0 else "")
+        words = [rng.choice("qv") + rng.choice(endings) + rng.choice(endings) for _ in range(60)]
+        return " ".join(words + ["vromp" + e for e in rng.sample(endings, 3 if i % 5 == 0 else int(i % 5 == 1))])
+
+    rows = [(text(i, small), int(i % 5 == 0)) for small, n in ((False, 600), (True, 100)) for i in range(n)]
+    weights, intercept = fit_toxicity(spark.createDataFrame(rows, "text string, label int"))
+    fresh = make_documents([(i, text(i, True)) for i in range(50)])
+    found = {r.doc_id for r in score_toxicity(fresh, weights, intercept).where("score >= 0.5").collect()}
+    assert found == set(range(0, 50, 5))
+
+
 def test_label_model_recovers_how_voters_behave():
     rng = np.random.default_rng(2)
     toxic = rng.random(4000) < 0.2
