@@ -48,14 +48,14 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(ones * 2 > len(hashes)).view(">i8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of every document, the fingerprint as a bigint."""
+def text_fingerprint(shingle_words: int = SHINGLE_WORDS) -> F.Column:
+    """The fingerprint of the column ``text``, as a bigint."""
 
     @F.pandas_udf("bigint")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
 
-    return documents.select("doc_id", fingerprint("text").alias("fingerprint"))
+    return fingerprint("text").alias("fingerprint")
 
 
 def _blocks(max_bits: int) -> list[tuple[int, int]]:
@@ -180,6 +180,18 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return dealt.mapInPandas(join, "a bigint, b bigint")
 
 
+def _linked_fingerprints(documents: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, fingerprint) of every document, and (fingerprint, first_id, component) of
+    every fingerprint: its smallest doc_id and the smallest fingerprint of its group."""
+    prints = staged(documents.select("doc_id", text_fingerprint(shingle_words)), "fingerprints")
+    distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    components = connected_components(link_fingerprints(distinct.select("fingerprint"), max_bits))
+    member = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint")
+    )
+    return prints, member
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document.
 
@@ -188,30 +200,32 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     is linked like any other.  Rows that repeat a doc_id each get a row; a null
     doc_id never names a group, unless the group has no other id.
     """
-    prints = staged(fingerprints(documents, shingle_words), "fingerprints")
-    distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    components = connected_components(link_fingerprints(distinct.select("fingerprint"), max_bits))
-    member = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
+    prints, member = _linked_fingerprints(documents, shingle_words, max_bits)
     groups = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = staged(member.join(groups, "component").select("fingerprint", "component_id"), "groups")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents without near duplicates: the smallest doc_id of each group stays.
+    """The documents without near duplicates: one row of each group stays.
 
-    Rows without a doc_id can't be told apart and all stay.  Of several rows with
-    the same doc_id one stays.
+    It is the row with the smallest doc_id, or one without a doc_id if the group
+    has no other.  Rows are told apart by doc_id and fingerprint, so unrelated
+    texts under one doc_id each stay; of rows equal in both, the one with the
+    smallest hash of its content is taken.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_bits).where(F.col("doc_id").isNotNull())
-    ids = groups.groupBy("doc_id").agg(F.min("component_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-    kept = staged(ids.where(F.col("doc_id") == F.col("first_id")).select("doc_id", "n"), "kept-ids")
-    once, repeated = kept.where("n = 1").select("doc_id"), kept.where("n > 1").select("doc_id")
-    out = documents.join(once, "doc_id", "left_semi").unionByName(documents.where(F.col("doc_id").isNull()))
-    if not repeated.isEmpty():
-        out = out.unionByName(documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    prints, member = _linked_fingerprints(documents, shingle_words, max_bits)
+    first = F.min(F.struct(F.isnull("first_id").alias("nameless"), F.col("first_id").alias("doc_id"), "fingerprint")).alias("first")
+    chosen = staged(member.groupBy("component").agg(first).select("first.doc_id", "first.fingerprint"), "chosen-rows")
+    repeated = staged(prints.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    out = documents.join(chosen.where("doc_id IS NOT NULL").join(repeated, "doc_id", "left_anti"), "doc_id", "left_semi")
+    if not (repeated.isEmpty() and chosen.where("doc_id IS NULL").isEmpty()):
+        unclear = documents.join(repeated, "doc_id", "left_semi").unionByName(documents.where(F.col("doc_id").isNull()))
+        rows = unclear.select(F.struct(*documents.columns).alias("row"), F.col("doc_id").alias("id"), text_fingerprint(shingle_words))
+        same = rows["id"].eqNullSafe(chosen["doc_id"]) & (rows["fingerprint"] == chosen["fingerprint"])
+        content = F.sha2(F.to_json("row"), 256)
+        one = rows.join(chosen, same, "left_semi").groupBy("id", "fingerprint").agg(F.min_by("row", content).alias("row"))
+        out = out.unionByName(one.select("row.*"))
     return out.select(*documents.columns)
 
 

@@ -108,5 +108,12 @@ def test_one_document_of_each_group_stays(documents):
     assert kept.columns == documents.columns
     ids = [r.doc_id for r in kept.collect()]
     groups = {r.component_id for r in near_duplicate_groups(documents).collect()}
-    assert sorted(i for i in ids if i is not None) == sorted(groups) and ids.count(None) == 2
+    assert sorted(i for i in ids if i is not None) == sorted(groups) and ids.count(None) == 0
     assert keep_one_per_group(documents.where("doc_id < 0")).count() == 0
+
+
+def test_repeated_and_missing_ids_lose_no_text_and_keep_no_copy(make_documents):
+    a, b, c, d = (" ".join(f"{letter}{i * i % 97}" for i in range(90)) for letter in "abcd")
+    rows = [(1, a), (5, a), (5, b), (6, b), (7, c), (7, d), (7, d), (None, c), (None, "only here"), (None, "only here"), (None, "and there")]
+    kept = [(r.doc_id, r.text) for r in keep_one_per_group(make_documents(rows)).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (5, b), (7, c), (7, d), (None, "only here"), (None, "and there")], key=str)
