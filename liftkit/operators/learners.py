@@ -4,10 +4,10 @@ An uplift model here is a pair of classifiers: one learns the response of
 contacted (treated) clients, the other that of controls.  A client's uplift is
 ``P(response | treated model) - P(response | control model)``.
 
-``TwoModelUplift`` takes any Spark ML probabilistic classifier and fits a fresh
-copy on each arm.  ``SegmentRateLearner`` is an exact baseline with the same
-shape: each arm's "model" is the mean response per segment, so its scores can
-be checked against plain SQL.
+``TwoModelUplift`` takes any Spark ML estimator that gives probabilities and fits
+a fresh copy on each arm.  ``SegmentRates`` is an exact baseline among them: its
+"model" is the mean response per segment, so its scores can be checked against
+plain SQL.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,9 @@ from liftkit.session import fresh_work_dir, staged
 TREATED, CONTROL = 1, 0
 ARMS = (("treated", TREATED), ("control", CONTROL))
 
+# Learners get their rows in partitions of about this size.
+LAYOUT_ROWS = 20_000
+
 # Boosted-tree settings of the batch model: 200 trees of depth 4, learning rate
 # 0.03, at least 3 rows per leaf, row and feature fractions 0.8, 416 bins,
 # logistic loss, seed 42.
@@ -63,67 +67,61 @@ def as_vector(array_col: str | Column) -> Column:
     return array_to_vector(array_col)
 
 
+def in_fixed_layout(rows: DataFrame) -> DataFrame:
+    """The same rows in partitions and an order that follow from their content alone.
+
+    Tree learners draw samples per partition, so without this a fitted model
+    would depend on how its input happened to be split.
+    """
+    parts = -(-rows.count() // LAYOUT_ROWS)
+    content = F.xxhash64(*rows.columns)
+    return rows.repartition(max(1, parts), content).sortWithinPartitions(content)
+
+
 class TwoModelUplift:
-    """Fit one copy of ``classifier`` per treatment arm."""
-
-    def __init__(
-        self,
-        classifier,
-        features_col: str = "features",
-        treatment_col: str = "treatment_flg",
-        label_col: str = "target",
-    ):
+    """Fit one copy of ``classifier`` per treatment arm.
+
+    Any Spark ML estimator will do, a pipeline too, whose model adds the column
+    ``probability``.  It finds the response in ``label`` beside all columns of the
+    labelled rows, of which ``features`` is the usual input.
+    """
+
+    def __init__(self, classifier: Estimator, treatment_col: str = "treatment_flg", label_col: str = "target"):
         self.classifier = classifier
-        self.features_col = features_col
         self.treatment_col = treatment_col
         self.label_col = label_col
 
     def arm_rows(self, df: DataFrame, flag: int) -> DataFrame:
-        return df.where(F.col(self.treatment_col) == flag).select(
-            F.col(self.features_col).alias("features"),
-            F.col(self.label_col).cast(T.DoubleType()).alias("label"),
-        )
+        own = df.where(F.col(self.treatment_col) == flag)
+        return own.withColumn("label", F.col(self.label_col).cast(T.DoubleType())).drop(self.treatment_col, self.label_col)
 
     def fit(self, df: DataFrame) -> "TwoModelUpliftModel":
         """Fit both arms; the two fits run as concurrent Spark jobs."""
-        rows = {}
-        for name, flag in ARMS:
-            rows[name] = self.arm_rows(df, flag)
-            if not rows[name].take(1):
+        rows = {name: self.arm_rows(df, flag) for name, flag in ARMS}
+        for name, own in rows.items():
+            if own.isEmpty():
                 raise ValueError(f"the {name} arm has no labelled client to learn from")
 
-        def fit_arm(name: str):
-            learner = self.classifier.copy().setFeaturesCol("features").setLabelCol("label")
-            return learner.fit(rows[name])
-
         with ThreadPoolExecutor(max_workers=len(ARMS)) as pool:
-            treated, control = pool.map(fit_arm, [name for name, _ in ARMS])
-        return TwoModelUpliftModel(treated, control, self.features_col)
+            treated, control = pool.map(lambda own: self.classifier.copy().fit(in_fixed_layout(own)), rows.values())
+        return TwoModelUpliftModel(treated, control)
+
+
+def response_probability(model: Model, df: DataFrame, out_col: str) -> DataFrame:
+    """Add the model's probability of a response, and none of its other columns."""
+    return model.transform(df).select(*df.columns, vector_to_array("probability")[1].alias(out_col))
 
 
 class TwoModelUpliftModel:
     """A fitted pair; ``transform`` adds each arm's probability and the uplift."""
 
-    def __init__(self, treated, control, features_col: str = "features"):
+    def __init__(self, treated: Model, control: Model):
         self.treated = treated
         self.control = control
-        self.features_col = features_col
-
-    def _arm_probability(self, model, df: DataFrame, name: str, out_col: str) -> DataFrame:
-        arm = model.copy()
-        arm.setFeaturesCol(self.features_col)
-        arm.setPredictionCol(f"_{name}_prediction")
-        arm.setProbabilityCol(f"_{name}_probability")
-        arm.setRawPredictionCol(f"_{name}_raw")
-        scored = arm.transform(df)
-        return scored.withColumn(out_col, vector_to_array(F.col(f"_{name}_probability"))[1]).drop(
-            f"_{name}_prediction", f"_{name}_probability", f"_{name}_raw"
-        )
 
     def transform(self, df: DataFrame, p_treated: str = "p_treated", p_control: str = "p_control", uplift: str = "uplift") -> DataFrame:
-        """Two chained map-only transforms; no join and no shuffle."""
-        out = self._arm_probability(self.treated, df, "treated", p_treated)
-        out = self._arm_probability(self.control, out, "control", p_control)
+        """Two chained transforms of the same rows."""
+        out = response_probability(self.control, response_probability(self.treated, df, p_treated), p_control)
         return out.withColumn(uplift, F.col(p_treated) - F.col(p_control))
 
     def save(self, path: str, overwrite: bool = False) -> None:
@@ -134,7 +132,7 @@ class TwoModelUpliftModel:
             if overwrite:
                 writer = writer.overwrite()
             writer.save(f"{path}/{name}")
-        meta = {"class": f"{type(self.treated).__module__}.{type(self.treated).__name__}", "features_col": self.features_col}
+        meta = {"class": f"{type(self.treated).__module__}.{type(self.treated).__name__}"}
         spark.createDataFrame([(json.dumps(meta),)], "value string").write.mode(
             "overwrite" if overwrite else "errorifexists"
         ).text(f"{path}/pair")
@@ -144,9 +142,7 @@ class TwoModelUpliftModel:
         meta = json.loads(spark.read.text(f"{path}/pair").first()["value"])
         module, _, name = meta["class"].rpartition(".")
         model_cls = getattr(__import__(module, fromlist=[name]), name)
-        treated = model_cls.load(f"{path}/treated")
-        control = model_cls.load(f"{path}/control")
-        return cls(treated, control, meta["features_col"])
+        return cls(model_cls.load(f"{path}/treated"), model_cls.load(f"{path}/control"))
 
 
 # ---------------------------------------------------------------------------
@@ -206,40 +202,31 @@ def staged_probabilities(
 # Exact baseline: mean response per segment
 
 
-class SegmentRateLearner:
-    """Each arm's model is its mean response per segment.
+class SegmentRates(Estimator):
+    """Predicts the mean response of a row's segment.
 
-    ``segment_col`` may hold NULL, which forms a segment of its own.
+    ``segment_col`` may hold NULL, which forms a segment of its own.  A segment
+    without a row to learn from gets a NULL probability.
     """
 
-    def __init__(self, segment_col: str = "segment", treatment_col: str = "treatment_flg", label_col: str = "target"):
+    def __init__(self, segment_col: str = "segment"):
+        super().__init__()
         self.segment_col = segment_col
-        self.treatment_col = treatment_col
-        self.label_col = label_col
 
-    def fit(self, df: DataFrame) -> "SegmentRateModel":
-        target = F.col(self.label_col).cast(T.DoubleType())
-        treated = F.col(self.treatment_col) == TREATED
-        control = F.col(self.treatment_col) == CONTROL
-        rates = df.groupBy(self.segment_col).agg(
-            F.avg(F.when(treated, target)).alias("treated_rate"),
-            F.avg(F.when(control, target)).alias("control_rate"),
-        )
-        return SegmentRateModel(rates, self.segment_col)
+    def _fit(self, dataset: DataFrame) -> "SegmentRatesModel":
+        return SegmentRatesModel(dataset.groupBy(self.segment_col).agg(F.avg("label").alias("rate")), self.segment_col)
 
 
-class SegmentRateModel:
+class SegmentRatesModel(Model):
     def __init__(self, rates: DataFrame, segment_col: str):
-        self.rates = rates
+        super().__init__()
         self.segment_col = segment_col
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Attach segment rates and their difference to every row of ``df``.
-
-        Segments are few as a rule and one can hold a large share of all clients.
-        The rates are written first, so that Spark broadcasts them when their
-        real size allows and a large segment stays spread over tasks.
-        """
-        rates = staged(self.rates.withColumnRenamed(self.segment_col, "_segment"), "segment-rates")
-        joined = df.join(rates, df[self.segment_col].eqNullSafe(rates["_segment"]), "left").drop("_segment")
-        return joined.withColumn("uplift", F.col("treated_rate") - F.col("control_rate"))
+        # Segments are few as a rule and one can hold a large share of all clients.
+        # Written first, the rates are broadcast when their real size allows, and a
+        # large segment stays spread over tasks.
+        self.rates = staged(rates.select(F.col(segment_col).alias("_segment"), F.col("rate").alias("_rate")), "segment-rates")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        joined = dataset.join(self.rates, dataset[self.segment_col].eqNullSafe(self.rates["_segment"]), "left")
+        probability = F.when(F.col("_rate").isNotNull(), array_to_vector(F.array(1 - F.col("_rate"), F.col("_rate"))))
+        return joined.withColumn("probability", probability).drop("_segment", "_rate")

@@ -8,9 +8,9 @@ small jobs over the same rows and must not recompute the purchase grains.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,20 +28,13 @@ from liftkit.operators.learners import (
     filled_array,
     staged_probabilities,
 )
+from liftkit.operators.model_register import ModelRegister
 from liftkit.plans.feature_jobs import write_selected_features
 from liftkit.session import checkpoint_root, fresh_work_dir
 from liftkit.sources import tables
 
 SWEEP_TREES = tuple(range(100, 1001, 100))
 
-# The last fitted batch-setting pairs, keyed by session, data folder, state of
-# the input files and the rows learned from.  Several jobs need the very same
-# pair (all hold-out and importance jobs learn from the learn part), so it is
-# fitted once per session and input.
-_FITTED_PAIRS: dict[tuple, TwoModelUpliftModel] = {}
-MOST_PAIRS = 4
-
-
 # ---------------------------------------------------------------------------
 # Model input
 
@@ -85,6 +78,12 @@ def matrix(keys: DataFrame, features: DataFrame, columns: tuple[str, ...]) -> Da
     )
 
 
+def with_vector(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Rows whose feature array is a vector; its column metadata names each slot."""
+    slots = {"attrs": {"numeric": [{"idx": i, "name": name} for i, name in enumerate(columns)]}, "num_attrs": len(columns)}
+    return rows.withColumn("features", as_vector("features")).withMetadata("features", {"ml_attr": slots})
+
+
 def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled feature array, treatment flag and target of every labelled client."""
     require_client_records(spark, data_dir, ("uplift_train",))
@@ -107,14 +106,17 @@ class ModelData:
         self.columns = tuple(columns)
         self.features = features if features is not None else written_features(spark, data_dir, self.columns)
         split = ranking.holdout_split(tables.uplift_train(spark, data_dir))
-        self.labelled = matrix(split, self.features, self.columns).withColumn("features", as_vector("features"))
+        self.labelled = with_vector(matrix(split, self.features, self.columns), self.columns)
 
     @cached_property
     def test(self) -> DataFrame:
         """Test clients, read and checked only by jobs that score them."""
         require_client_records(self.spark, self.source_dir, ("uplift_test",))
-        rows = matrix(tables.uplift_test(self.spark, self.source_dir), self.features, self.columns)
-        return rows.withColumn("features", as_vector("features"))
+        return self.of(tables.uplift_test(self.spark, self.source_dir))
+
+    def of(self, clients: DataFrame) -> DataFrame:
+        """The given clients with their feature vectors."""
+        return with_vector(matrix(clients, self.features, self.columns), self.columns)
 
     def cache(self) -> "ModelData":
         self.labelled = self.labelled.persist()
@@ -132,26 +134,22 @@ class ModelData:
         self.labelled.unpersist()
 
 
-def input_signature(spark: SparkSession, data_dir: str) -> tuple:
-    """Identifies the inputs of a job: the session, and each table's files with their sizes and times."""
+def input_state(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("loyalty_clients", "purchases", "uplift_train")) -> list:
+    """Identifies the contents of input tables by their files' names, sizes and times; no file is opened."""
     state = []
-    for name in ("loyalty_clients", "purchases", "uplift_train"):
-        file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        files = tables.read_table(spark, data_dir, name).select(file.alias("file")).distinct()
-        state.append(tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file"))).first()))
-    return (spark.sparkContext.applicationId, data_dir, tuple(state))
+    for name in names:
+        files = spark.read.format("binaryFile").load(tables.table_path(data_dir, name)).drop("content")
+        state.append(list(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()))
+    return state
 
 
-def batch_pair(spark: SparkSession, data_dir: str, data: ModelData, rows: str) -> TwoModelUpliftModel:
-    """The batch-setting pair fitted on ``rows`` ('learn' or 'labelled'), fitted once per input."""
-    key = input_signature(spark, data_dir) + (rows, data.columns)
-    if key not in _FITTED_PAIRS:
-        source = data.learn if rows == "learn" else data.labelled
-        fitted = TwoModelUplift(boosted_trees()).fit(source)
-        while len(_FITTED_PAIRS) >= MOST_PAIRS:
-            _FITTED_PAIRS.pop(next(iter(_FITTED_PAIRS)))
-        _FITTED_PAIRS[key] = fitted
-    return _FITTED_PAIRS[key]
+def batch_pair(spark: SparkSession, data_dir: str, data: ModelData, rows: str, classifier: Estimator | None = None) -> TwoModelUpliftModel:
+    """The pair learned from ``rows`` ('learn' or 'labelled'), saved and fitted once per input and settings.
+
+    ``classifier`` is the batch setting's boosted trees by default.
+    """
+    learned_from = {"inputs": input_state(spark, data_dir), "rows": rows, "features": data.columns}
+    return ModelRegister(spark).pair(classifier or boosted_trees(), learned_from, lambda: data.learn if rows == "learn" else data.labelled)
 
 
 def holdout_score(model: TwoModelUpliftModel, valid: DataFrame, rate: float = 0.3) -> DataFrame:
@@ -251,28 +249,6 @@ def uplift_test_submission(spark: SparkSession, data_dir: str, out_dir: str | No
 # Parameter sweep
 
 
-def sweep(data: ModelData, param: str, values: list, base_params: dict | None = None, parallelism: int = 4) -> list[tuple]:
-    """Hold-out uplift at 30% for each value of one tree parameter.
-
-    Every trial starts from the base settings; only ``param`` changes.  Trials
-    run as concurrent Spark jobs, longest first, the way Spark ML's tuning
-    classes parallelise model fitting.
-    """
-    base = dict(base_params or {})
-    spark_param = {"n_estimators": "maxIter", "learning_rate": "stepSize", "max_depth": "maxDepth"}.get(param, param)
-
-    def trial(value):
-        params = dict(base)
-        params[spark_param] = value
-        model = TwoModelUplift(boosted_trees(**params)).fit(data.learn)
-        return value, holdout_score(model, data.valid).first()["uplift"]
-
-    ordered = sorted(values, reverse=True)
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = dict(pool.map(trial, ordered))
-    return [(param, value, results[value]) for value in values]
-
-
 def tree_count_sweep(spark: SparkSession, data: ModelData, values: list[int], rate: float = 0.3, tree_params: dict | None = None) -> list[tuple]:
     """Hold-out uplift for several tree counts from one fit per arm.
 

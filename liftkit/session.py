@@ -56,6 +56,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """Where results for later sessions go: ``spark.checkpoint.dir`` itself.
+
+    ``checkpoint_root`` is a folder of this session alone; it is used where the
+    setting is missing.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+
+
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one job's outputs."""
     root = checkpoint_root(spark)
@@ -82,3 +91,10 @@ def existing_paths(spark: SparkSession, paths: list[str]) -> list[str]:
         if place.getFileSystem(conf).exists(place):
             found.append(path)
     return found
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that match a pattern with ``*``, in any file system Spark can reach."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
+    return [status.getPath().toString() for status in found or []]

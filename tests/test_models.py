@@ -171,9 +171,9 @@ def test_rewritten_inputs_are_noticed(spark, sf0001, scratch):
 
     for name in ("loyalty_clients", "purchases", "uplift_train"):
         tables.read_table(spark, sf0001, name).write.parquet(f"{scratch}/{name}.parquet")
-    before = mj.input_signature(spark, scratch)
-    assert mj.input_signature(spark, scratch) == before
+    before = mj.input_state(spark, scratch)
+    assert mj.input_state(spark, scratch) == before
     tables.uplift_train(spark, sf0001).limit(50).write.mode("overwrite").parquet(f"{scratch}/uplift_train.parquet")
-    assert mj.input_signature(spark, scratch) != before
+    assert mj.input_state(spark, scratch) != before
     # Hold-out jobs need no test clients: there is no such table here.
     assert mj.ModelData(spark, scratch).valid.count() > 0
