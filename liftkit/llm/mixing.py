@@ -21,6 +21,7 @@ from liftkit.llm.corpus import read_corpus_table, staged
 
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
+SHUFFLE_SEED = 7
 WORD = r"[^\x20\x09-\x0D]+"
 BEFORE = (Window.unboundedPreceding, -1)
 
@@ -73,7 +74,7 @@ def running_total(rows: DataFrame, order: list[Column], value: str, by: list[str
     return summed.join(offsets, same).withColumn(name, F.col("inside") + F.col("offset")).select(*rows.columns, name)
 
 
-def mix_sources(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS, seed: int = 7) -> DataFrame:
+def mix_sources(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS, seed: int = SHUFFLE_SEED) -> DataFrame:
     """(doc_id, source, size, source_size, target, copies, taken) for rows of (doc_id, source, size).
 
     ``copies`` says how often the mix takes the document and ``taken`` how many
@@ -115,13 +116,30 @@ def word_count(text: Column) -> Column:
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:
-    """The mix itself: each document as often as its source's target asks for, 0 to 3 times."""
-    sizes = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    mixed = mix_sources(sizes).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = staged(mixed, "mix").withColumnRenamed("doc_id", "id")
-    rows = documents.select("doc_id", F.struct(*documents.columns).alias("row"))
-    taken_rows = rows.join(taken, F.col("doc_id").eqNullSafe(F.col("id")))
-    return taken_rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """The mix itself: each document as often as its source's target asks for, 0 to 3 times.
+
+    In every turn the mix takes a beginning of each source's shuffled order, so one
+    place per source and turn, where it stops, decides for all documents without
+    moving a text.  The order is a hash of doc_id, source and text.  Rows equal in
+    all three tie; where the mix stops among them, it takes as many as it needs.
+    """
+    content = F.xxhash64("doc_id", "source", "text")
+    sizes = documents.select(content.alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
+    place = F.struct(F.xxhash64("doc_id", F.lit(SHUFFLE_SEED)).alias("order"), F.col("doc_id").alias("content"))
+    mixed = staged(mix_sources(sizes).select("source", place.alias("place"), "copies").where("copies > 0"), "mix")
+    ends = [F.max(F.when(F.col("copies") > turn, F.col("place"))) for turn in range(MOST_REPEATS)]
+    stops = staged(mixed.groupBy(F.col("source").alias("name")).agg(F.array(*ends).alias("stops")), "mix-stops")
+
+    here = F.struct(F.xxhash64(content, F.lit(SHUFFLE_SEED)).alias("order"), content.alias("content"))
+    rows = documents.where(F.coalesce(F.col("text").rlike(WORD), F.lit(False))).select("source", F.struct(*documents.columns).alias("row"), here.alias("place"))
+    rows = rows.join(stops, F.col("source").eqNullSafe(F.col("name")))
+    at_stop = F.exists("stops", lambda stop: stop.eqNullSafe(F.col("place")))
+    copies = F.size(F.filter("stops", lambda stop: stop > F.col("place")))
+    clear = rows.where(~at_stop & (copies > 0)).select("row", F.explode(F.sequence(F.lit(1), copies))).select("row.*")
+    # At most one document, and its copies, per source and turn.
+    needed = mixed.join(stops, F.col("source").eqNullSafe(F.col("name"))).where(at_stop).groupBy("place").agg(F.sum("copies").alias("needed"))
+    last = rows.where(at_stop).groupBy("place").agg(F.first("row").alias("row")).join(needed, "place")
+    return clear.unionByName(last.select("row", F.explode(F.sequence(F.lit(1).cast("bigint"), "needed"))).select("row.*"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

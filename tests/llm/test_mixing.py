@@ -59,8 +59,26 @@ def test_documents_are_repeated_as_often_as_they_are_taken(make_documents):
     mixed = mix_documents(documents)
     assert mixed.columns == documents.columns
     counts = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
-    want = {r.doc_id: r.copies for r in mix_sources(documents.selectExpr("doc_id", "source", "if(text > '', 2, 0) size")).collect() if r.copies}
-    assert counts == want and max(counts.values()) == 3 and not {98, 99} & counts.keys()
+    mixed = mix_sources(documents.selectExpr("xxhash64(doc_id, source, text) doc_id", "source", "if(text > '', 2, 0) size")).collect()
+    named = {r.content: r.doc_id for r in documents.selectExpr("doc_id", "xxhash64(doc_id, source, text) content").collect()}
+    assert counts == {named[r.doc_id]: r.copies for r in mixed if r.copies}
+    assert max(counts.values()) == 3 and not {98, 99} & counts.keys()
+
+
+def test_null_and_repeated_ids_meet_every_target(make_documents):
+    rng = random.Random(8)
+    rows = [(None, f"null {i} of {s} " + "x " * rng.randrange(9), s) for i in range(40) for s in ("a", "b")]
+    rows += [(5, "the same row", "b")] * 300 + [(i % 30, f"word {i}", rng.choice(["a", "b", "c", None])) for i in range(400)]
+    rows += [(i, "one two three", "tiny") for i in range(3)]
+    size, taken, own = {}, {}, {}
+    for _, text, source in rows:
+        size[source] = size.get(source, 0) + len(text.split())
+    for r in mix_documents(make_documents(rows)).collect():
+        taken[r.source] = taken.get(r.source, 0) + len(r.text.split())
+        own[r.doc_id, r.text, r.source] = own.get((r.doc_id, r.text, r.source), 0) + 1
+    target = plain_targets(size)
+    assert all(abs(taken[s] - target[s]) <= 12 for s in size) and sum(taken.values()) <= sum(size.values())
+    assert all(n <= 3 * rows.count(row) for row, n in own.items())
 
 
 def test_empty_table(make_documents, spark):
