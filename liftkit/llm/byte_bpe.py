@@ -14,7 +14,7 @@ import base64
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from re import compile as compile_plain
 from sys import byteorder
 
@@ -35,8 +35,8 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = compile_plain(rf"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 SPACED_OUT = compile_plain(f" [{WHITE}]")
 NEVER = np.iinfo(np.int32).max
-# Chunks remembered per Python worker, and characters cut at a time.
-REMEMBERED = 400_000
+# Chunks, and pieces, that a Python worker remembers before it drops the older half; characters cut at a time.
+REMEMBERED = 600_000
 CHARACTERS = 1 << 21
 # Pieces up to this many bytes are stacked, this many leaves at a time (they fit a core's cache).
 STACKED_WIDTH = 64
@@ -65,6 +65,13 @@ def cut_in_portions(texts: Iterable[str | None]) -> Iterator[list[list[str]]]:
     yield waiting
 
 
+def forget_oldest(memory: dict) -> None:
+    """Drop the older half of a memory that has grown too large."""
+    if len(memory) > REMEMBERED:
+        for key in list(islice(memory, len(memory) // 2)):
+            del memory[key]
+
+
 class ByteBpe:
     """Encoder and decoder for the contents of a rank file (base64 token and rank per line)."""
 
@@ -74,6 +81,7 @@ class ByteBpe:
         size = max(self.ids.values()) + 1
         self.split = regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}  # the ids of each chunk as int32 values
+        self.pieces: dict[str, bytes] = {}  # and of each piece: a known word may come with new punctuation
         self.single = np.array([self.ids[bytes([b])] for b in range(256)], dtype=np.int32)
         # Every way to put a token together from two others: key left * span + right.
         self.span = size
@@ -208,10 +216,10 @@ class ByteBpe:
         return out
 
     def _learn(self, chunks: set[str]) -> None:
-        split = {chunk: self.split(chunk) for chunk in chunks}
-        ids = self.encode_pieces(set(chain.from_iterable(split.values()))).__getitem__
-        for chunk, pieces in split.items():
-            self.known[chunk] = ids(pieces[0]) if len(pieces) == 1 else b"".join(map(ids, pieces))
+        split = list(map(self.split, chunks))
+        self.pieces.update(self.encode_pieces(set(chain.from_iterable(split)).difference(self.pieces)))
+        ids = self.pieces.__getitem__
+        self.known.update(zip(chunks, [ids(pieces[0]) if len(pieces) == 1 else b"".join(map(ids, pieces)) for pieces in split]))
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Token ids of each text; none for a null or empty one."""
@@ -219,11 +227,9 @@ class ByteBpe:
             yield from self._encode_chunks(chunks_of_texts)
 
     def _encode_chunks(self, chunks_of_texts: list[list[str]]) -> Iterator[np.ndarray]:
-        new = set(chain.from_iterable(chunks_of_texts)).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = set(chain.from_iterable(chunks_of_texts))
-        self._learn(new)
+        forget_oldest(self.known)
+        forget_oldest(self.pieces)
+        self._learn(set(chain.from_iterable(chunks_of_texts)).difference(self.known))
         for chunks in chunks_of_texts:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), dtype=np.int32)
 
