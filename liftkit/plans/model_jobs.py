@@ -32,6 +32,7 @@ from liftkit.operators.model_register import ModelRegister
 from liftkit.plans.feature_jobs import write_selected_features
 from liftkit.session import checkpoint_root, fresh_work_dir
 from liftkit.sources import tables
+from liftkit.sources.csv_io import read_scores, write_csv
 
 SWEEP_TREES = tuple(range(100, 1001, 100))
 
@@ -206,6 +207,12 @@ def model_pair_persistence(spark: SparkSession, data_dir: str, out_dir: str | No
     return both.select("client_id", "uplift_fitted", "uplift_reloaded")
 
 
+def write_scores(scores: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
+    """Write ``client_id,uplift`` as CSV and return it as written."""
+    write_csv(scores.select("client_id", "uplift"), path, overwrite)
+    return read_scores(scores.sparkSession, path)
+
+
 def write_submission(
     spark: SparkSession,
     scores: DataFrame,
@@ -221,13 +228,10 @@ def write_submission(
     the same hour is never replaced unless ``overwrite`` is set.
     """
     stamp = run_stamp_now(now)
-    csv_path = f"{out_dir.rstrip('/')}/{name}{stamp}.csv"
-    scores.select("client_id", "uplift").write.mode("overwrite" if overwrite else "errorifexists").option(
-        "header", True
-    ).csv(csv_path)
+    path = f"{out_dir.rstrip('/')}/{name}{stamp}.csv"
+    written = write_scores(scores, path, overwrite)
     model.save(f"{out_dir.rstrip('/')}/models_{stamp}", overwrite=overwrite)
-    written = spark.read.schema("client_id string, uplift double").option("header", True).csv(csv_path)
-    return csv_path, written
+    return path, written
 
 
 def uplift_test_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None, data: ModelData | None = None, classifier=None, overwrite: bool = False) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,25 +120,20 @@ def distribution_density_curves(spark: SparkSession, data_dir: str) -> DataFrame
 def first_lines(purchases: DataFrame, limit: int = 200_000) -> DataFrame:
     """The first ``limit`` rows in stored order: files by name, rows by position.
 
-    Row counts per file are measured first (one row per file reaches the
-    driver); only the files that hold the first rows are then read, and only
-    up to the needed position in the last of them.
+    Files are counted one after the other, which takes only their footers, until
+    they hold enough rows; later files are never opened.
     """
-    located = purchases.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("n")).orderBy("_file").collect()
-    keep, remaining = [], limit
-    for row in per_file:
-        if remaining <= 0:
+    stored = purchases.sparkSession.read.schema(purchases.schema)
+    needed, missing = [], limit
+    for file in sorted(unquote(f) for f in purchases.inputFiles()):
+        if missing <= 0:
             break
-        keep.append((row["_file"], min(row["n"], remaining)))
-        remaining -= row["n"]
-    if not keep:
+        rows = stored.parquet(file).withColumn("_row", F.col("_metadata.row_index")).where(F.col("_row") < missing)
+        needed.append(rows.withColumn("_file", F.lit(len(needed))))
+        missing -= stored.parquet(file).count()
+    if not needed:
         return purchases.limit(0)
-    # The file-path filter lets the scan skip files past the limit; the row
-    # bounds then cut the last file at the needed position.
-    needed = located.where(F.col("_metadata.file_path").isin([f for f, _ in keep]))
-    cond = reduce(lambda a, b: a | b, [(F.col("_file") == f) & (F.col("_row") < n) for f, n in keep])
-    return needed.where(cond).orderBy("_file", "_row").drop("_file", "_row")
+    return reduce(DataFrame.unionByName, needed).orderBy("_file", "_row").drop("_file", "_row")
 
 
 def purchases_first_lines(spark: SparkSession, data_dir: str, limit: int = 200_000) -> DataFrame:

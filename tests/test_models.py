@@ -142,19 +142,38 @@ def test_batch_run_writes_every_output(spark, sf0001, scratch):
     assert len(os.listdir(out)) == 7
 
 
-def test_batch_run_from_csv_without_optional_steps(spark, sf0001, scratch):
-    import os
-
-    from liftkit.plans import batch_jobs
-    from liftkit.sources import tables
+def test_csv_inputs_lose_nothing(spark, odd_dir, scratch):
+    from liftkit.sources import csv_io, raw_load, tables
     from liftkit.sources.schemas import SCHEMAS
 
-    for name in SCHEMAS:
-        tables.read_table(spark, sf0001, name).write.option("header", True).csv(f"{scratch}/{name}.csv")
-    out = f"{scratch}/run"
-    submission = batch_jobs.uplift_batch_run(spark, scratch, out, sweep_values=(), tree_params={"maxIter": 4}, fmt="csv", validate=False)
-    assert submission.count() == tables.uplift_test(spark, sf0001).count()
-    assert not [n for n in os.listdir(out) if n.startswith(("sweep", "holdout"))]
+    folder = csv_io.csv_inputs(spark, odd_dir, f"{scratch}/csv")
+    assert csv_io.csv_inputs(spark, folder, "unused") == folder
+    for name, schema in SCHEMAS.items():
+        written, table = csv_io.read_csv(spark, csv_io.csv_path(folder, name), schema), tables.read_table(spark, odd_dir, name)
+        assert written.exceptAll(table).count() == 0 and table.exceptAll(written).count() == 0
+    # made up for the test: ids and texts that a careless CSV would change
+    odd = [(" ab ", 1, 0), ("", 0, 0), (None, 1, None), ('q"u\\', 1, 1), ("a,b", 0, 1), ("\\", None, None)]
+    table = spark.createDataFrame(odd, SCHEMAS["uplift_train"])
+    csv_io.write_csv(table, f"{scratch}/odd.csv")
+    assert sorted(csv_io.read_csv(spark, f"{scratch}/odd.csv", table.schema).collect(), key=str) == sorted(table.collect(), key=str)
+    report = raw_load.load_inputs(spark, {"purchases": csv_io.csv_path(folder, "purchases")}, f"{scratch}/typed", "csv").first()
+    assert report.rows_read == tables.purchases(spark, odd_dir).count()
+
+
+def test_batch_run_from_csv_equals_the_tables(spark, sf0001, scratch):
+    import os
+
+    from liftkit.plans import batch_jobs, feature_jobs
+
+    now, few = dt.datetime(2019, 3, 18, 9), {"maxIter": 4}
+    plain = batch_jobs.batch_run_from_csv(spark, sf0001, f"{scratch}/all", now=now, tree_params=few)
+    assert sorted(n.split("2019")[0] for n in os.listdir(f"{scratch}/all")) == ["features_", "holdout_", "inputs_", "load_report_", "models_", "submission"]
+    features = spark.read.parquet(f"{scratch}/all/features_2019-03-18-09")
+    expected = feature_jobs.selected_feature_frame(spark, sf0001)
+    assert features.exceptAll(expected).count() == 0 and features.count() == expected.count()
+    bare = batch_jobs.batch_run_from_csv(spark, sf0001, f"{scratch}/bare", now=now, tree_params=few, validate=False, submit=False, save_models=False)
+    assert sorted(bare.collect()) == sorted(plain.collect())
+    assert sorted(n.split("2019")[0] for n in os.listdir(f"{scratch}/bare")) == ["features_", "inputs_", "load_report_"]
 
 
 def test_scores_ranked_together_equal_single_rankings(spark, data):
