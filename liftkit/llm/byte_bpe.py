@@ -255,26 +255,25 @@ class TokenCounter:
         self.vocabularies = vocabularies
         self.split = vocabularies[0].split
         self.known: dict[str, int] = {}
+        self.pieces: dict[str, int] = {}
 
     def _learn(self, chunks: set[str]) -> None:
-        split = {chunk: self.split(chunk) for chunk in chunks}
-        pieces = set(chain.from_iterable(split.values()))
-        counts = dict.fromkeys(pieces, 0)
+        split = list(map(self.split, chunks))
+        new = set(chain.from_iterable(split)).difference(self.pieces)
+        counts = dict.fromkeys(new, 0)
         for lane, bpe in enumerate(self.vocabularies):
-            for piece, ids in bpe.encode_pieces(pieces).items():
+            for piece, ids in bpe.encode_pieces(new).items():
                 counts[piece] += len(ids) // 4 << lane * self.LANE
-        for chunk, own in split.items():
-            self.known[chunk] = sum(map(counts.__getitem__, own))
+        self.pieces.update(counts)
+        self.known.update(zip(chunks, [sum(map(self.pieces.__getitem__, own)) for own in split]))
 
     def count(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
         """Each text's number of tokens under each vocabulary; 0 for a null or empty one."""
         shifts, mask = [lane * self.LANE for lane in range(len(self.vocabularies))], (1 << self.LANE) - 1
         for chunks_of_texts in cut_in_portions(texts):
-            new = set(chain.from_iterable(chunks_of_texts)).difference(self.known)
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = set(chain.from_iterable(chunks_of_texts))
-            self._learn(new)
+            forget_oldest(self.known)
+            forget_oldest(self.pieces)
+            self._learn(set(chain.from_iterable(chunks_of_texts)).difference(self.known))
             for chunks in chunks_of_texts:
                 total = sum(map(self.known.__getitem__, chunks))
                 yield [total >> shift & mask for shift in shifts]
