@@ -29,6 +29,7 @@ from liftkit.llm.corpus import read_corpus_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLITTER = regex.compile(SPLIT_PATTERN)
 # White space as Unicode defines it.  No piece runs from other characters into
 # white space, so texts can be cut there before the pattern is applied.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -242,41 +243,20 @@ class ByteBpe:
 
 
 class TokenCounter:
-    """Counts the tokens of texts under several vocabularies that share a split pattern.
-
-    Texts are cut and split once for all of them.  A chunk's counts are kept as
-    one integer with LANE bits for each vocabulary, so one sum adds up all; a
-    text of Spark's largest size has fewer than 2 ** LANE tokens.
-    """
-
-    LANE = 32
+    """Counts the tokens of pieces under several vocabularies that share a split pattern."""
 
     def __init__(self, vocabularies: list[ByteBpe]):
         self.vocabularies = vocabularies
-        self.split = vocabularies[0].split
-        self.known: dict[str, int] = {}
-        self.pieces: dict[str, int] = {}
+        self.known: dict[str | None, tuple[int, ...]] = {}
 
-    def _learn(self, chunks: set[str]) -> None:
-        split = list(map(self.split, chunks))
-        new = set(chain.from_iterable(split)).difference(self.pieces)
-        counts = dict.fromkeys(new, 0)
-        for lane, bpe in enumerate(self.vocabularies):
-            for piece, ids in bpe.encode_pieces(new).items():
-                counts[piece] += len(ids) // 4 << lane * self.LANE
-        self.pieces.update(counts)
-        self.known.update(zip(chunks, [sum(map(self.pieces.__getitem__, own)) for own in split]))
-
-    def count(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
-        """Each text's number of tokens under each vocabulary; 0 for a null or empty one."""
-        shifts, mask = [lane * self.LANE for lane in range(len(self.vocabularies))], (1 << self.LANE) - 1
-        for chunks_of_texts in cut_in_portions(texts):
-            forget_oldest(self.known)
-            forget_oldest(self.pieces)
-            self._learn(set(chain.from_iterable(chunks_of_texts)).difference(self.known))
-            for chunks in chunks_of_texts:
-                total = sum(map(self.known.__getitem__, chunks))
-                yield [total >> shift & mask for shift in shifts]
+    def count_pieces(self, pieces: list[str | None]) -> list[tuple[int, ...]]:
+        """For each piece 0 and its number of tokens under each vocabulary; 1 and zeros for null, which stands for a document."""
+        forget_oldest(self.known)
+        self.known[None] = (1, *[0] * len(self.vocabularies))
+        new = set(pieces).difference(self.known)
+        encoded = [bpe.encode_pieces(new) for bpe in self.vocabularies]
+        self.known.update({piece: (0, *(len(ids[piece]) // 4 for ids in encoded)) for piece in new})
+        return list(map(self.known.__getitem__, pieces))
 
 
 def rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:

@@ -1,10 +1,14 @@
 """Token counts by source, language and tokenizer version, kept up to date by deltas.
 
 A batch holds signed changes: +1 for an inserted document, -1 for a deleted
-one, and both for one whose count was revised.  It is summed up per source,
+one, and both for one whose text was revised.  It is summed up per source,
 language and version, and only these sums are stored, so a batch costs its own
 size whatever the corpus holds.  Totals are the sums of all committed batches.
 
+Sums need no count of each document.  The pieces of text that a batch adds and
+takes away are counted first, and each distinct piece is encoded once, by the
+task that it is dealt to.
+
 An attempt to store a batch writes its sums first and one commit record last.
 Readers count the first committed attempt of each batch and nothing else, so a
 batch that was repeated, or whose job died half-way, counts once or not at all.
@@ -13,51 +17,102 @@ batch that was repeated, or whose job died half-way, counts once or not at all.
 from __future__ import annotations
 
 import uuid
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftkit.llm.byte_bpe import RANK_FILE, counter, rank_file
-from liftkit.llm.corpus import read_corpus_table, staged
+from liftkit.llm.byte_bpe import RANK_FILE, SPLITTER, counter, cut, rank_file
+from liftkit.llm.corpus import read_corpus_table
 from liftkit.session import fresh_work_dir
 
 VERSIONS = (RANK_FILE, "byte_bpe_multi_50k.tiktoken")
 KEYS = ["source", "lang", "version"]
 SUMS = "source string, lang string, version string, documents bigint, tokens bigint, batch string, attempt string"
 COMMITS = "batch string, attempt string, committed timestamp"
+PIECES = "source string, lang string, piece string, places bigint"
+# Distinct chunks, and characters of text, that a task counts before it hands its counts over.
+MOST_CHUNKS = 400_000
+MOST_CHARACTERS = 1 << 26
+ROWS_HANDED_OVER = 1 << 16
 
 
-def count_tokens(documents: DataFrame, ranks: dict[str, bytes]) -> DataFrame:
-    """(doc_id, source, lang, version, tokens) of every document and tokenizer version."""
-    shared = {name: documents.sparkSession.sparkContext.broadcast(content) for name, content in ranks.items()}
-
-    @F.pandas_udf("array<bigint>")
-    def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = counter(*(content.value for content in shared.values()))
-        for texts in batches:
-            yield pd.Series(list(tokens.count(texts)), dtype=object)
-
-    counted = documents.select("doc_id", "source", "lang", F.arrays_zip(F.array(*map(F.lit, ranks)).alias("version"), counts("text").alias("tokens")).alias("c"))
-    return counted.select("doc_id", "source", "lang", F.explode("c").alias("c")).select("doc_id", "source", "lang", "c.version", "c.tokens")
-
-
-def signed(counts: DataFrame, sign: int) -> DataFrame:
-    """Counted documents as insertions (+1) or deletions (-1)."""
-    return counts.select(*KEYS, "tokens", F.lit(sign).alias("sign"))
+def signed(documents: DataFrame, sign: int) -> DataFrame:
+    """Documents (source, lang, text) as insertions (+1) or deletions (-1)."""
+    return documents.select("source", "lang", "text", F.lit(sign).alias("sign"))
 
 
 def revised(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Changes that replace the counts ``before`` by those ``after``."""
+    """Changes that replace the documents ``before`` by those ``after``."""
     return signed(before, -1).unionByName(signed(after, 1))
 
 
-def commit_batch(changes: DataFrame, folder: str, batch: str) -> None:
-    """Add the signed changes (source, lang, version, tokens, sign) to the totals, once per ``batch``."""
+def _piece_rows(chunks: dict[tuple, Counter], documents: Counter) -> Iterator[pa.RecordBatch]:
+    """Counted chunks as rows of PIECES; the null piece counts the documents."""
+    for (source, lang), own in chunks.items():
+        pieces = Counter()
+        for chunk, places in own.items():
+            for piece in SPLITTER.findall(chunk):
+                pieces[piece] += places
+        names, places = [None, *pieces], [documents[source, lang], *pieces.values()]
+        for i in range(0, len(names), ROWS_HANDED_OVER):
+            part = slice(i, i + ROWS_HANDED_OVER)
+            n = len(names[part])
+            columns = [pa.array([source] * n, pa.string()), pa.array([lang] * n, pa.string()), pa.array(names[part], pa.string()), pa.array(places[part], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["source", "lang", "piece", "places"])
+
+
+def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunks, documents, characters = defaultdict(Counter), Counter(), 0
+    for batch in batches:
+        for source, lang, text, sign in zip(*(batch.column(c).to_pylist() for c in ("source", "lang", "text", "sign"))):
+            own = chunks[source, lang]
+            if sign == 1:
+                own.update(cut(text or ""))
+            else:
+                own.update({chunk: sign * places for chunk, places in Counter(cut(text or "")).items()})
+            documents[source, lang] += sign
+            characters += len(text or "")
+            if characters > MOST_CHARACTERS or sum(map(len, chunks.values())) > MOST_CHUNKS:
+                yield from _piece_rows(chunks, documents)
+                chunks, documents, characters = defaultdict(Counter), Counter(), 0
+    yield from _piece_rows(chunks, documents)
+
+
+def token_sums(changes: DataFrame, ranks: dict[str, bytes]) -> DataFrame:
+    """(source, lang, version, documents, tokens): what signed changes add to the totals.
+
+    A null or empty text is a document without tokens.  Each task hands over
+    every piece once per source and language, so a word that fills the corpus
+    arrives as a few rows.
+    """
+    names = list(ranks)
+    shared = [changes.sparkSession.sparkContext.broadcast(ranks[name]) for name in names]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, sums = counter(*(content.value for content in shared)), defaultdict(lambda: [0] * (1 + len(names)))
+        for batch in batches:
+            source, lang, pieces, places = (batch.column(c).to_pylist() for c in ("source", "lang", "piece", "places"))
+            for key, n, counts in zip(zip(source, lang), places, tokens.count_pieces(pieces)):
+                own = sums[key]
+                for i, count in enumerate(counts):
+                    own[i] += n * count
+        rows = [(*key, name, own[0], own[i]) for key, own in sums.items() for i, name in enumerate(names, 1)]
+        if rows:
+            yield pa.RecordBatch.from_pylist([dict(zip([*KEYS, "documents", "tokens"], row)) for row in rows], schema=result)
+
+    result = pa.schema([*((k, pa.string()) for k in KEYS), ("documents", pa.int64()), ("tokens", pa.int64())])
+    pieces = changes.select("source", "lang", "text", "sign").mapInArrow(_count_pieces, PIECES)
+    encoded = pieces.repartition("piece").mapInArrow(encode, "source string, lang string, version string, documents bigint, tokens bigint")
+    return encoded.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+
+
+def commit_batch(changes: DataFrame, folder: str, batch: str, ranks: dict[str, bytes]) -> None:
+    """Add the signed changes (source, lang, text, sign) to the totals, once per ``batch``."""
     attempt = uuid.uuid4().hex
-    sums = changes.groupBy(*KEYS).agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.coalesce("tokens", F.lit(0))).alias("tokens"))
-    sums.select("*", F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt")).write.mode("append").parquet(f"{folder}/sums")
+    token_sums(changes, ranks).select("*", F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt")).write.mode("append").parquet(f"{folder}/sums")
     record = changes.sparkSession.range(1).select(F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt"), F.current_timestamp().alias("committed"))
     record.write.mode("append").parquet(f"{folder}/commits")
 
@@ -74,9 +129,8 @@ def totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token totals of all documents under both byte-level vocabularies, one batch for each."""
-    counts = staged(count_tokens(read_corpus_table(spark, data_dir, "documents"), {v: rank_file(name=v) for v in VERSIONS}), "token-counts")
+    """Token totals of all documents under both byte-level vocabularies."""
     folder = fresh_work_dir(spark, "token-totals")
-    for version in VERSIONS:
-        commit_batch(signed(counts.where(F.col("version") == version), 1), folder, f"insert {version}")
+    documents = read_corpus_table(spark, data_dir, "documents")
+    commit_batch(signed(documents, 1), folder, "documents", {v: rank_file(name=v) for v in VERSIONS})
     return totals(spark, folder)
