@@ -247,16 +247,14 @@ class TokenCounter:
 
     def __init__(self, vocabularies: list[ByteBpe]):
         self.vocabularies = vocabularies
-        self.known: dict[str | None, tuple[int, ...]] = {}
-
-    def count_pieces(self, pieces: list[str | None]) -> list[tuple[int, ...]]:
-        """For each piece 0 and its number of tokens under each vocabulary; 1 and zeros for null, which stands for a document."""
-        forget_oldest(self.known)
-        self.known[None] = (1, *[0] * len(self.vocabularies))
-        new = set(pieces).difference(self.known)
-        encoded = [bpe.encode_pieces(new) for bpe in self.vocabularies]
-        self.known.update({piece: (0, *(len(ids[piece]) // 4 for ids in encoded)) for piece in new})
-        return list(map(self.known.__getitem__, pieces))
+        self.known: list[dict[str, int]] = [{} for _ in vocabularies]
+
+    def count_pieces(self, pieces: list[str]) -> Iterator[np.ndarray]:
+        """Each piece's number of tokens, for one vocabulary after the other."""
+        for bpe, known in zip(self.vocabularies, self.known):
+            forget_oldest(known)
+            known.update({piece: len(ids) // 4 for piece, ids in bpe.encode_pieces(set(pieces).difference(known)).items()})
+            yield np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
 
 
 def rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:

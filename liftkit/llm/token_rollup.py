@@ -19,7 +19,9 @@ from __future__ import annotations
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +34,13 @@ VERSIONS = (RANK_FILE, "byte_bpe_multi_50k.tiktoken")
 KEYS = ["source", "lang", "version"]
 SUMS = "source string, lang string, version string, documents bigint, tokens bigint, batch string, attempt string"
 COMMITS = "batch string, attempt string, committed timestamp"
-PIECES = "source string, lang string, piece string, places bigint"
+PIECES = "source string, lang string, share bigint, documents bigint, pieces array<string>, places array<bigint>"
 # Distinct chunks, and characters of text, that a task counts before it hands its counts over.
-MOST_CHUNKS = 400_000
+MOST_CHUNKS = 1_000_000
 MOST_CHARACTERS = 1 << 26
-ROWS_HANDED_OVER = 1 << 16
+PIECES_AT_A_TIME = 200_000
+# Pieces are dealt to the encoding tasks in this many shares for each shuffle partition.
+SHARES_PER_PARTITION = 4
 
 
 def signed(documents: DataFrame, sign: int) -> DataFrame:
@@ -49,22 +53,32 @@ def revised(before: DataFrame, after: DataFrame) -> DataFrame:
     return signed(before, -1).unionByName(signed(after, 1))
 
 
-def _piece_rows(chunks: dict[tuple, Counter], documents: Counter) -> Iterator[pa.RecordBatch]:
-    """Counted chunks as rows of PIECES; the null piece counts the documents."""
+def _piece_rows(chunks: dict[tuple, Counter], documents: Counter, shares: int) -> Iterator[pa.RecordBatch]:
+    """Counted chunks as rows of PIECES; a piece's share follows from its bytes."""
+    split = {chunk: SPLITTER.findall(chunk) for chunk in set().union(*chunks.values())}
     for (source, lang), own in chunks.items():
         pieces = Counter()
         for chunk, places in own.items():
-            for piece in SPLITTER.findall(chunk):
+            for piece in split[chunk]:
                 pieces[piece] += places
-        names, places = [None, *pieces], [documents[source, lang], *pieces.values()]
-        for i in range(0, len(names), ROWS_HANDED_OVER):
-            part = slice(i, i + ROWS_HANDED_OVER)
-            n = len(names[part])
-            columns = [pa.array([source] * n, pa.string()), pa.array([lang] * n, pa.string()), pa.array(names[part], pa.string()), pa.array(places[part], pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["source", "lang", "piece", "places"])
-
-
-def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = np.fromiter((crc32(piece.encode()) % shares for piece in pieces), np.int64, len(pieces))
+        order = np.argsort(share, kind="stable")
+        found, starts = np.unique(share[order], return_index=True)
+        # The first row holds no pieces but counts the documents.
+        found, offsets = [0, *found.tolist()], pa.array([0, *starts.tolist(), len(pieces)], pa.int32())
+        yield pa.RecordBatch.from_pydict(
+            {
+                "source": pa.array([source] * len(found), pa.string()),
+                "lang": pa.array([lang] * len(found), pa.string()),
+                "share": pa.array(found, pa.int64()),
+                "documents": pa.array([documents[source, lang]] + [0] * (len(found) - 1), pa.int64()),
+                "pieces": pa.ListArray.from_arrays(offsets, pa.array(list(pieces), pa.string()).take(pa.array(order))),
+                "places": pa.ListArray.from_arrays(offsets, pa.array(list(pieces.values()), pa.int64()).take(pa.array(order))),
+            }
+        )
+
+
+def _count_pieces(batches: Iterator[pa.RecordBatch], shares: int) -> Iterator[pa.RecordBatch]:
     chunks, documents, characters = defaultdict(Counter), Counter(), 0
     for batch in batches:
         for source, lang, text, sign in zip(*(batch.column(c).to_pylist() for c in ("source", "lang", "text", "sign"))):
@@ -76,9 +90,18 @@ def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             documents[source, lang] += sign
             characters += len(text or "")
             if characters > MOST_CHARACTERS or sum(map(len, chunks.values())) > MOST_CHUNKS:
-                yield from _piece_rows(chunks, documents)
+                yield from _piece_rows(chunks, documents, shares)
                 chunks, documents, characters = defaultdict(Counter), Counter(), 0
-    yield from _piece_rows(chunks, documents)
+    yield from _piece_rows(chunks, documents, shares)
+
+
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of PIECES again, with about PIECES_AT_A_TIME pieces in a batch at most."""
+    for batch in batches:
+        ends = np.cumsum(batch.column("pieces").value_lengths().to_numpy())
+        starts = np.flatnonzero(np.diff(ends // PIECES_AT_A_TIME, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            yield batch.slice(start, end - start)
 
 
 def token_sums(changes: DataFrame, ranks: dict[str, bytes]) -> DataFrame:
@@ -86,26 +109,28 @@ def token_sums(changes: DataFrame, ranks: dict[str, bytes]) -> DataFrame:
 
     A null or empty text is a document without tokens.  Each task hands over
     every piece once per source and language, so a word that fills the corpus
-    arrives as a few rows.
+    costs no more than others.
     """
-    names = list(ranks)
-    shared = [changes.sparkSession.sparkContext.broadcast(ranks[name]) for name in names]
+    spark, names = changes.sparkSession, list(ranks)
+    shared = [spark.sparkContext.broadcast(ranks[name]) for name in names]
+    shares = SHARES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, sums = counter(*(content.value for content in shared)), defaultdict(lambda: [0] * (1 + len(names)))
-        for batch in batches:
-            source, lang, pieces, places = (batch.column(c).to_pylist() for c in ("source", "lang", "piece", "places"))
-            for key, n, counts in zip(zip(source, lang), places, tokens.count_pieces(pieces)):
-                own = sums[key]
-                for i, count in enumerate(counts):
-                    own[i] += n * count
-        rows = [(*key, name, own[0], own[i]) for key, own in sums.items() for i, name in enumerate(names, 1)]
+        tokens, sums = counter(*(content.value for content in shared)), defaultdict(lambda: np.zeros(1 + len(names), np.int64))
+        for batch in _in_portions(batches):
+            pieces, places = batch.column("pieces"), batch.column("places").flatten().to_numpy()
+            ends = np.r_[0, np.cumsum(pieces.value_lengths().to_numpy())]
+            added = [batch.column("documents").to_numpy()]
+            for counts in tokens.count_pieces(pieces.flatten().to_pylist()):
+                added.append(np.diff(np.r_[0, np.cumsum(counts * places)][ends]))
+            for key, own in zip(zip(batch.column("source").to_pylist(), batch.column("lang").to_pylist()), np.stack(added, axis=1)):
+                sums[key] += own
+        rows = [(*key, name, int(own[0]), int(own[i])) for key, own in sums.items() for i, name in enumerate(names, 1)]
         if rows:
-            yield pa.RecordBatch.from_pylist([dict(zip([*KEYS, "documents", "tokens"], row)) for row in rows], schema=result)
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.string()] * 3 + [pa.int64()] * 2)], names=[*KEYS, "documents", "tokens"])
 
-    result = pa.schema([*((k, pa.string()) for k in KEYS), ("documents", pa.int64()), ("tokens", pa.int64())])
-    pieces = changes.select("source", "lang", "text", "sign").mapInArrow(_count_pieces, PIECES)
-    encoded = pieces.repartition("piece").mapInArrow(encode, "source string, lang string, version string, documents bigint, tokens bigint")
+    pieces = changes.select("source", "lang", "text", "sign").mapInArrow(lambda batches: _count_pieces(batches, shares), PIECES)
+    encoded = pieces.repartition("share").mapInArrow(encode, "source string, lang string, version string, documents bigint, tokens bigint")
     return encoded.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
 
 

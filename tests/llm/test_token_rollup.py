@@ -52,13 +52,15 @@ def test_counts_handed_over_in_parts_add_up(monkeypatch):
 
     def places():
         found = Counter()
-        for part in token_rollup._count_pieces([batch]):
+        for part in token_rollup._count_pieces([batch], 3):
             for row in part.to_pylist():
-                found[row["piece"]] += row["places"]
+                found["documents"] += row["documents"]
+                for piece, n in zip(row["pieces"], row["places"], strict=True):
+                    found[piece] += n
         return found
 
     whole = places()
-    assert whole == {None: 2, "b": 0, " a": 1, " b": 1, "a": 1, " c": 1}
+    assert whole == {"documents": 2, "b": 0, " a": 1, " b": 1, "a": 1, " c": 1}
     monkeypatch.setattr(token_rollup, "MOST_CHUNKS", 1)
     assert places() == whole
 
