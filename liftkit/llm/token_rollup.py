@@ -39,8 +39,9 @@ PIECES = "source string, lang string, share bigint, documents bigint, pieces arr
 MOST_CHUNKS = 1_000_000
 MOST_CHARACTERS = 1 << 26
 PIECES_AT_A_TIME = 200_000
-# Pieces are dealt to the encoding tasks in this many shares for each shuffle partition.
+# Pieces are dealt to the encoding tasks in this many shares for each shuffle partition, and in LEAST_SHARES at least.
 SHARES_PER_PARTITION = 4
+LEAST_SHARES = 1024
 
 
 def signed(documents: DataFrame, sign: int) -> DataFrame:
@@ -113,7 +114,7 @@ def token_sums(changes: DataFrame, ranks: dict[str, bytes]) -> DataFrame:
     """
     spark, names = changes.sparkSession, list(ranks)
     shared = [spark.sparkContext.broadcast(ranks[name]) for name in names]
-    shares = SHARES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = max(LEAST_SHARES, SHARES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, sums = counter(*(content.value for content in shared)), defaultdict(lambda: np.zeros(1 + len(names), np.int64))
