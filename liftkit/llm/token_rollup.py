@@ -34,7 +34,7 @@ VERSIONS = (RANK_FILE, "byte_bpe_multi_50k.tiktoken")
 KEYS = ["source", "lang", "version"]
 SUMS = "source string, lang string, version string, documents bigint, tokens bigint, batch string, attempt string"
 COMMITS = "batch string, attempt string, committed timestamp"
-PIECES = "source string, lang string, share bigint, documents bigint, pieces array<string>, places array<bigint>"
+PIECES = "source string, lang string, share bigint, documents bigint, pieces array<string>, places array<int>"
 # Distinct chunks, and characters of text, that a task counts before it hands its counts over.
 MOST_CHUNKS = 1_000_000
 MOST_CHARACTERS = 1 << 26
@@ -74,7 +74,7 @@ def _piece_rows(chunks: dict[tuple, Counter], documents: Counter, shares: int) -
                 "share": pa.array(found, pa.int64()),
                 "documents": pa.array([documents[source, lang]] + [0] * (len(found) - 1), pa.int64()),
                 "pieces": pa.ListArray.from_arrays(offsets, pa.array(list(pieces), pa.string()).take(pa.array(order))),
-                "places": pa.ListArray.from_arrays(offsets, pa.array(list(pieces.values()), pa.int64()).take(pa.array(order))),
+                "places": pa.ListArray.from_arrays(offsets, pa.array(list(pieces.values()), pa.int32()).take(pa.array(order))),
             }
         )
 
