@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftkit.operators import importances as imp
-from liftkit.operators.learners import TwoModelUplift, TwoModelUpliftModel, boosted_trees
+from liftkit.operators.learners import TwoModelUplift, TwoModelUpliftModel, boosted_trees, in_fixed_layout, layout_parts
 from liftkit.plans import model_jobs as mj
 
 
@@ -60,6 +60,12 @@ def test_saved_pair_reloads_identically(spark, pair, data, scratch):
         pair.save(path)
 
 
+def test_large_fits_get_few_partitions(spark):
+    rows = spark.range(400_000)
+    assert in_fixed_layout(rows).rdd.getNumPartitions() == 8
+    assert [layout_parts(n) for n in (0, 20_000, 20_001, 2_000_000, 10_000_000)] == [1, 1, 2, 8, 40]
+
+
 def test_empty_arm_fails_clearly(data):
     with pytest.raises(ValueError, match="treated arm"):
         TwoModelUplift(boosted_trees(maxIter=2)).fit(data.labelled.where("treatment_flg = 0"))
