@@ -66,6 +66,15 @@ def test_large_fits_get_few_partitions(spark):
     assert [layout_parts(n) for n in (0, 20_000, 20_001, 2_000_000, 10_000_000)] == [1, 1, 2, 8, 40]
 
 
+def test_fits_read_their_rows_from_a_checkpoint(data):
+    """Each task of a fit then carries no more of the plan than a scan of the laid out rows."""
+    laid_out = in_fixed_layout(data.learn)
+    plan = laid_out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("LogicalRDD") and "Relation" not in plan
+    assert laid_out.schema["features"].metadata == data.learn.schema["features"].metadata
+    assert sorted(laid_out.select("client_id").collect()) == sorted(data.learn.select("client_id").collect())
+
+
 def test_empty_arm_fails_clearly(data):
     with pytest.raises(ValueError, match="treated arm"):
         TwoModelUplift(boosted_trees(maxIter=2)).fit(data.labelled.where("treatment_flg = 0"))
