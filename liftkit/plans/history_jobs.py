@@ -12,6 +12,7 @@ import calendar
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,9 +44,26 @@ def features_as_of(clients: DataFrame, purchases: DataFrame, day: dt.date) -> Da
     return feat.client_feature_table(known, lines, f"{month_before(day)} 00:00:00", feat.SELECTED_FEATURES)
 
 
-def build_snapshot(spark: SparkSession, data_dir: str, history: str, day: dt.date) -> None:
-    """Add a snapshot to the history table, or a new version of it."""
-    features = features_as_of(tables.clients(spark, data_dir), tables.purchases(spark, data_dir), day)
+def lines_by_client(purchases: DataFrame, before: dt.date) -> DataFrame:
+    """The purchase lines before a day, with each client's lines in one partition, kept on disk.
+
+    All features are grouped by client first, so no snapshot built on these lines
+    shuffles them again.  Lines without a client belong to no snapshot.  Whoever
+    asks for the lines unpersists them.
+    """
+    known = purchases.where(F.col("client_id").isNotNull() & (F.col("transaction_datetime") < ntz_literal(f"{before} 00:00:00")))
+    lines = known.repartition("client_id").persist(StorageLevel.DISK_ONLY)
+    lines.count()  # only once they are stored do later plans know how the lines are dealt
+    return lines
+
+
+def build_snapshot(spark: SparkSession, data_dir: str, history: str, day: dt.date, lines: DataFrame | None = None) -> None:
+    """Add a snapshot to the history table, or a new version of it.
+
+    ``lines`` are the purchases, if they are at hand; they must reach up to ``day``.
+    """
+    purchases = tables.purchases(spark, data_dir) if lines is None else lines
+    features = features_as_of(tables.clients(spark, data_dir), purchases, day)
     version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     features.write.parquet(f"{history.rstrip('/')}/snapshot={day}/version={version}")
 
@@ -65,8 +83,16 @@ def read_history(spark: SparkSession, history: str) -> DataFrame:
 def client_feature_history(
     spark: SparkSession, data_dir: str, history: str | None = None, snapshots: tuple[dt.date, ...] = SNAPSHOTS
 ) -> DataFrame:
-    """Build the given snapshots into ``history`` (default: a fresh work folder) and return the whole table."""
+    """Build the given snapshots into ``history`` (default: a fresh work folder) and return the whole table.
+
+    The purchase lines are dealt to their clients once for all snapshots.
+    """
     history = history or fresh_work_dir(spark, "feature-history")
-    for day in snapshots:
-        build_snapshot(spark, data_dir, history, day)
+    if snapshots:
+        lines = lines_by_client(tables.purchases(spark, data_dir), max(snapshots))
+        try:
+            for day in snapshots:
+                build_snapshot(spark, data_dir, history, day, lines)
+        finally:
+            lines.unpersist()
     return read_history(spark, history)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
 from liftkit.plans import history_jobs as hj
 from liftkit.plans.reference_sql import reference_sql
+from liftkit.sources import tables
 from tests.oracle import assert_same_rows
 
 
@@ -44,6 +46,16 @@ def test_one_snapshot_is_rebuilt_alone(spark, sf0001, odd_dir, scratch):
     assert {r.snapshot for r in got.select("snapshot").distinct().collect()} == {first, second, third}
 
 
+def test_snapshots_shuffle_no_line_again(spark, sf0001):
+    lines = hj.lines_by_client(tables.purchases(spark, sf0001), hj.SNAPSHOTS[-1])
+    features = hj.features_as_of(tables.clients(spark, sf0001), lines, hj.SNAPSHOTS[0])
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    lines.unpersist()
+    # Transactions, baskets and shelves are groups within a client.
+    assert re.findall(r"Exchange hashpartitioning\(client_id#\d+, [a-z]\w*", plan) == []
+    assert "InMemoryTableScan" in plan
+
+
 def test_month_before():
     assert hj.month_before(dt.date(2019, 1, 1)) == dt.date(2018, 12, 1)
     assert hj.month_before(dt.date(2019, 3, 31)) == dt.date(2019, 2, 28)
